@@ -1,7 +1,7 @@
 """Upsert by key on plain Parquet tables.
 
 ``merge_rows`` is the pure merge: every target row whose key is absent from
-the source, plus every source row.  Matched rows take all source values,
+the source, plus every source row (keys compare NULL-safe).  Matched rows take all source values,
 nothing is deleted and there is no recency test unless ``order`` is given,
 in which case the greater (or lesser) version wins whichever side it is on.
 
@@ -28,7 +28,12 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
     """Merge ``source`` into ``target`` by ``keys`` (see module doc)."""
     source = source.select(*target.columns)
     if order is None:
-        kept = target.join(source.select(*keys).distinct(), list(keys), "left_anti")
+        seen = source.select(*[F.col(k).alias(f"__key_{k}") for k in keys]).distinct()
+        same = None
+        for k in keys:
+            test = target[k].eqNullSafe(seen[f"__key_{k}"])
+            same = test if same is None else same & test
+        kept = target.join(seen, same, "left_anti")
         return kept.unionByName(source)
     both = target.unionByName(source)
     return pick_per_key(both, keys, order, latest=keep_latest)

@@ -75,10 +75,20 @@ def campaign_rows(sends: DataFrame, as_of: dt.datetime, day: dt.date | None = No
 
 
 def interaction_rows(interactions: DataFrame, as_of: dt.datetime,
-                     day: dt.date | None = None) -> DataFrame:
-    """Silver interaction rows of one day (or of all days when ``day`` is None)."""
-    src = interactions.filter(on_day("interaction_time", day)) if day is not None else interactions
-    picked = unique_interactions(src)
+                     day: dt.date | None = None, per_day: bool = False) -> DataFrame:
+    """Silver interaction rows of one day, or of all days when ``day`` is None.
+
+    With ``per_day`` every interaction day is built at once, keyed by
+    ``(interaction_id, day)`` as separate daily runs would key it.
+    """
+    if day is not None:
+        picked = unique_interactions(interactions.filter(on_day("interaction_time", day)))
+    elif per_day:
+        dated = (interactions.filter(F.col("interaction_time").isNotNull())
+                 .withColumn("__day", F.to_date("interaction_time")))
+        picked = latest_per_key(dated, ["interaction_id", "__day"], ["ingestion_time"]).drop("__day")
+    else:
+        picked = unique_interactions(interactions)
     q = quality_columns(interaction_rules())
     return picked.select(
         "interaction_id", "send_id", "recipient_email", "interaction_type",
