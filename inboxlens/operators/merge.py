@@ -46,17 +46,18 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequen
 
     A missing target counts as empty.  Returns the table as read back.
     """
+    schema = source.schema
     if path_exists(spark, path):
-        target = spark.read.parquet(path).select(*source.columns)
+        target = spark.read.schema(schema).parquet(path).select(*source.columns)
         merged = merge_rows(target, source, keys, order, keep_latest)
         staging = path.rstrip("/") + "__staging"
         overwrite_table(merged, staging, partition_by)
-        staged = spark.read.parquet(staging).select(*source.columns)
+        staged = spark.read.schema(schema).parquet(staging).select(*source.columns)
         overwrite_table(staged, path, partition_by)
     else:
         first = source if order is None else pick_per_key(source, keys, order, latest=keep_latest)
         overwrite_table(first, path, partition_by)
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def with_partition_date(df: DataFrame, ts_col: str, name: str = "event_date") -> DataFrame:
