@@ -7,9 +7,15 @@ in which case the greater (or lesser) version wins whichever side it is on.
 
 ``upsert_table`` writes the merge back.  Parquet folders cannot be
 rewritten while they are being read, so the merged rows go to a staging
-folder first and then replace the target.  This is single-writer and not
-atomic; a table format with row-level MERGE (Delta, Iceberg) would replace
-both steps with one commit.
+folder first and then replace the target.  On a partitioned table only the
+partitions the merge touches are rewritten: those holding a matched key and
+those the source writes into.  A daily merge therefore costs the day's rows
+plus the partitions its keys already live in, not the whole table.  If a
+touched partition would be left empty (every row moved to another
+partition), dynamic overwrite cannot clear it, so the whole table is
+rewritten instead.  This is single-writer and not atomic; a table format
+with row-level MERGE (Delta, Iceberg) would replace both steps with one
+commit.
 """
 
 from __future__ import annotations
@@ -20,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.operators.dedup import pick_per_key
-from inboxlens.sources.tables import overwrite_table, path_exists
+from inboxlens.sources.tables import overwrite_partitions, overwrite_table, path_exists
 
 
 def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
@@ -49,8 +55,11 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequen
     schema = source.schema
     if path_exists(spark, path):
         target = spark.read.schema(schema).parquet(path).select(*source.columns)
-        merged = merge_rows(target, source, keys, order, keep_latest)
         staging = path.rstrip("/") + "__staging"
+        if partition_by and _upsert_touched_partitions(spark, target, source, path, staging, keys,
+                                                       partition_by, order, keep_latest):
+            return spark.read.schema(schema).parquet(path)
+        merged = merge_rows(target, source, keys, order, keep_latest)
         overwrite_table(merged, staging, partition_by)
         staged = spark.read.schema(schema).parquet(staging).select(*source.columns)
         overwrite_table(staged, path, partition_by)
@@ -60,6 +69,38 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequen
     return spark.read.schema(schema).parquet(path)
 
 
+def _in_values(c: str, values: list) -> F.Column:
+    present = [v for v in values if v is not None]
+    test = F.col(c).isin(present) if present else F.lit(False)
+    return test | F.col(c).isNull() if None in values else test
+
+
+def _upsert_touched_partitions(spark: SparkSession, target: DataFrame, source: DataFrame,
+                               path: str, staging: str, keys: Sequence[str], partition_by: str,
+                               order: Sequence[str] | None, keep_latest: bool) -> bool:
+    """Rewrite only the partitions a merge touches; False if that cannot work.
+
+    The list of touched partition values is collected: it is bounded by the
+    number of partitions (days), not by rows.
+    """
+    seen = source.select(*keys).distinct()
+    same = None
+    for k in keys:
+        test = target[k].eqNullSafe(seen[k])
+        same = test if same is None else same & test
+    holding = target.join(seen, same, "left_semi").select(partition_by)
+    touched = [r[0] for r in holding.unionByName(source.select(partition_by)).distinct().collect()]
+    merged = merge_rows(target.filter(_in_values(partition_by, touched)), source, keys, order,
+                        keep_latest)
+    overwrite_table(merged, staging, partition_by)
+    staged = spark.read.schema(source.schema).parquet(staging).select(*source.columns)
+    left = {r[0] for r in staged.select(partition_by).distinct().collect()}
+    if left != set(touched):
+        return False
+    overwrite_partitions(staged, path, partition_by)
+    return True
+
+
 def with_partition_date(df: DataFrame, ts_col: str, name: str = "event_date") -> DataFrame:
     """Adds the UTC date partition column of a timestamp."""
     return df.withColumn(name, F.to_date(ts_col))

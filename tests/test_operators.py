@@ -175,3 +175,23 @@ def test_components_of_a_long_chain_settle(spark):
                                spark.createDataFrame(edges, "node long, value string"),
                                "node", "value").select("component").distinct().collect()
     assert [r[0] for r in got] == [0]
+
+
+def test_partitioned_upsert_rewrites_touched_days_only(spark):
+    path = new_run_dir(spark, "upsert-days")
+    schema = "k string, v int, day string"
+    upsert_table(spark, spark.createDataFrame([("a", 1, "d1"), ("b", 2, "d1"), ("c", 3, "d2")], schema),
+                 path, ["k"], partition_by="day")
+    got = upsert_table(spark, spark.createDataFrame([("b", 20, "d3"), ("e", 5, "d3")], schema),
+                       path, ["k"], partition_by="day").collect()
+    assert normalise(got) == normalise([("a", 1, "d1"), ("c", 3, "d2"), ("b", 20, "d3"), ("e", 5, "d3")])
+
+
+def test_partitioned_upsert_that_empties_a_day(spark):
+    path = new_run_dir(spark, "upsert-empty-day")
+    schema = "k string, v int, day string"
+    upsert_table(spark, spark.createDataFrame([("a", 1, "d1"), ("c", 3, "d2")], schema),
+                 path, ["k"], partition_by="day")
+    got = upsert_table(spark, spark.createDataFrame([("c", 30, "d3")], schema),
+                       path, ["k"], partition_by="day").collect()
+    assert normalise(got) == normalise([("a", 1, "d1"), ("c", 30, "d3")])
