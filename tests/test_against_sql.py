@@ -28,3 +28,12 @@ def test_query_matches_sql(spark, small_dir, name):
     cols, want = duckdb_rows(small_dir, statement(name))
     assert df.columns == cols
     assert same_rows(got, want), differences(got, want)
+
+
+@pytest.mark.parametrize("name", stated_queries())
+def test_query_matches_sql_on_odd_rows(spark, odd_dir, name):
+    df = query_function(name)(spark, odd_dir)
+    got = [tuple(r) for r in df.collect()]
+    cols, want = duckdb_rows(odd_dir, statement(name))
+    assert df.columns == cols
+    assert same_rows(got, want), differences(got, want)
