@@ -80,27 +80,77 @@ def _upsert_touched_partitions(spark: SparkSession, target: DataFrame, source: D
                                order: Sequence[str] | None, keep_latest: bool) -> bool:
     """Rewrite only the partitions a merge touches; False if that cannot work.
 
-    The list of touched partition values is collected: it is bounded by the
-    number of partitions (days), not by rows.
+    One aggregate over the target finds, per partition, whether it holds a
+    source key and whether all of its rows do; the source adds the
+    partitions it writes into.  The collected list is bounded by the number
+    of partitions (days), not by rows.  A partition whose every row is
+    replaced and that receives no source row would be left empty, which
+    dynamic overwrite cannot express, so the caller rewrites the whole table
+    then.  With an explicit ``order`` a matched target row may win over the
+    source row, so whether such a partition empties is only known from the
+    merged rows, which are checked after staging.
     """
-    seen = source.select(*keys).distinct()
+    seen = (source.select(*[F.col(k).alias(f"__key_{k}") for k in keys]).distinct()
+            .withColumn("__hit", F.lit(True)))
     same = None
     for k in keys:
-        test = target[k].eqNullSafe(seen[k])
+        test = target[k].eqNullSafe(seen[f"__key_{k}"])
         same = test if same is None else same & test
-    holding = target.join(seen, same, "left_semi").select(partition_by)
-    touched = [r[0] for r in holding.unionByName(source.select(partition_by)).distinct().collect()]
+    flagged = target.join(seen, same, "left").select(
+        partition_by, F.col("__hit").isNotNull().alias("__hit"))
+    per_part = (flagged.groupBy(partition_by)
+                .agg(F.max("__hit").alias("__any"), F.min("__hit").alias("__all"))
+                .filter("__any")
+                .select(partition_by, "__all", F.lit(False).alias("__fed")))
+    fed = source.select(partition_by).distinct().select(
+        partition_by, F.lit(False).alias("__all"), F.lit(True).alias("__fed"))
+    rows = per_part.unionByName(fed).collect()
+    touched = sorted({r[0] for r in rows}, key=lambda v: (v is None, v))
+    fed_parts = {r[0] for r in rows if r["__fed"]}
+    at_risk = {r[0] for r in rows if r["__all"]} - fed_parts
+    if at_risk and order is None:
+        return False
     merged = merge_rows(target.filter(_in_values(partition_by, touched)), source, keys, order,
                         keep_latest)
     overwrite_table(merged, staging, partition_by)
     staged = spark.read.schema(source.schema).parquet(staging).select(*source.columns)
-    left = {r[0] for r in staged.select(partition_by).distinct().collect()}
-    if left != set(touched):
-        return False
+    if at_risk:
+        left = {r[0] for r in staged.select(partition_by).distinct().collect()}
+        if not at_risk <= left:
+            return False
     overwrite_partitions(staged, path, partition_by)
     return True
 
 
+def upsert_located(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str],
+                   partition_by: str, held: Sequence, fed: Sequence | None = None) -> None:
+    """Upsert ``source`` when the partitions holding its keys are already known.
+
+    ``held`` lists the target partitions where the current rows of the
+    source's keys live, for instance from a key index a backfill computes
+    once.  Only those partitions and the ones the source writes into are
+    listed, read and rewritten, so a daily merge costs the day's rows and
+    the partitions it moves keys out of, with no scan of the whole table.
+    Partition values must print as their folder names (dates, numbers,
+    plain words).  The caller must know that no held partition is left
+    without rows; ``upsert_table`` handles that case.  ``fed`` lists the
+    partitions the source writes into when the caller knows them.
+    """
+    if fed is None:
+        fed = [r[0] for r in source.select(partition_by).distinct().collect()]
+    folders = [f"{path.rstrip('/')}/{partition_by}={v}" for v in sorted(set(held) | set(fed))]
+    folders = [f for f in folders if path_exists(spark, f)]
+    if not folders:
+        overwrite_partitions(source, path, partition_by)
+        return
+    target = (spark.read.schema(source.schema).option("basePath", path).parquet(*folders)
+              .select(*source.columns))
+    staging = path.rstrip("/") + "__staging"
+    overwrite_table(merge_rows(target, source, keys), staging, partition_by)
+    staged = spark.read.schema(source.schema).parquet(staging).select(*source.columns)
+    overwrite_partitions(staged, path, partition_by)
+
+
 def with_partition_date(df: DataFrame, ts_col: str, name: str = "event_date") -> DataFrame:
     """Adds the UTC date partition column of a timestamp."""
     return df.withColumn(name, F.to_date(ts_col))

@@ -14,12 +14,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from inboxlens.functions.columns import (
     date_lit, on_day, parse_list_text, parse_timestamp_text, through_day, ts_lit,
 )
 from inboxlens.operators.dedup import latest_per_key
-from inboxlens.operators.merge import upsert_table
+from inboxlens.operators.merge import upsert_located, upsert_table
 from inboxlens.plans.gold import (
     account_rows, campaign_insight_rows, churn_rows, engagement_rows, recommendation_rows,
 )
@@ -172,11 +173,44 @@ def event_days(sends: DataFrame) -> list[dt.date]:
 
 
 def backfill_campaigns(spark: SparkSession, sends: DataFrame, root: str, as_of: dt.datetime) -> DataFrame:
-    """Merge every event day's campaign rows in ascending day order."""
+    """Merge every event day's campaign rows in ascending day order.
+
+    Every day's rows are built in one pass over the sends and staged by
+    event day together with a key index: for each (send_id, day) row, the
+    previous and next day the same send_id appears on.  Each daily merge
+    then reads one pruned day of staged rows and only the target partitions
+    its keys move out of, so a day costs its own rows, never a scan of the
+    whole table.  A day that would leave an older partition without rows
+    goes through the general upsert, which rewrites the table.  A day
+    without rows merges nothing and leaves the table as it is.
+    """
     path = table_path(root, "silver", "campaign_base")
+    staged_path = table_path(root, "staging", "campaign_days")
+    daily = campaign_rows(sends, as_of).withColumn("event_date", F.to_date("event_time"))
+    by_key = Window.partitionBy("send_id").orderBy("event_date")
+    indexed = (daily.withColumn("prev_date", F.lag("event_date").over(by_key))
+                    .withColumn("next_date", F.lead("event_date").over(by_key)))
+    overwrite_table(indexed, staged_path, "event_date")
+    staged = spark.read.schema(indexed.schema).parquet(staged_path)
+    # Which older partitions each day moves keys out of: at most days x days pairs.
+    moves: dict[dt.date, set] = {}
+    for r in staged.select("event_date", "prev_date").distinct().collect():
+        moves.setdefault(r[0], set())
+        if r[1] is not None:
+            moves[r[0]].add(r[1])
+    # A partition empties on the day its last remaining key moves on.
+    emptying = {r[0] for r in (staged.groupBy("event_date")
+                                     .agg(F.max("next_date").alias("last_move"),
+                                          F.count_if(F.col("next_date").isNull()).alias("staying"))
+                                     .filter("staying = 0").select("last_move").collect())}
     for day in event_days(sends):
-        source = campaign_rows(sends, as_of, day).withColumn("event_date", F.to_date("event_time"))
-        upsert_table(spark, source, path, ["send_id"], partition_by="event_date")
+        if day not in moves:
+            continue
+        source = staged.filter(F.col("event_date") == date_lit(day)).select(*daily.columns)
+        if day in emptying:
+            upsert_table(spark, source, path, ["send_id"], partition_by="event_date")
+        else:
+            upsert_located(spark, source, path, ["send_id"], "event_date", sorted(moves[day]), [day])
     return spark.read.parquet(path)
 
 

@@ -12,7 +12,7 @@ import random
 from inboxlens.operators.asof import asof_lookup
 from inboxlens.operators.components import connected_components
 from inboxlens.operators.dedup import first_per_key, latest_per_key
-from inboxlens.operators.merge import merge_rows, upsert_table
+from inboxlens.operators.merge import merge_rows, upsert_located, upsert_table
 from inboxlens.session import new_run_dir, shared_root
 from tests.rows import normalise
 
@@ -195,3 +195,20 @@ def test_partitioned_upsert_that_empties_a_day(spark):
     got = upsert_table(spark, spark.createDataFrame([("c", 30, "d3")], schema),
                        path, ["k"], partition_by="day").collect()
     assert normalise(got) == normalise([("a", 1, "d1"), ("c", 30, "d3")])
+
+
+def test_located_upsert_equals_general_upsert(spark):
+    schema = "k string, v int, day string"
+    start = [("a", 1, "d1"), ("b", 2, "d1"), ("c", 3, "d2"), ("f", 6, "d3")]
+    day = [("b", 20, "d3"), ("e", 5, "d3"), ("g", 7, "d4")]
+    general = new_run_dir(spark, "upsert-general")
+    located = new_run_dir(spark, "upsert-located")
+    for path in (general, located):
+        upsert_table(spark, spark.createDataFrame(start, schema), path, ["k"], partition_by="day")
+    want = upsert_table(spark, spark.createDataFrame(day, schema), general, ["k"],
+                        partition_by="day").collect()
+    upsert_located(spark, spark.createDataFrame(day, schema), located, ["k"], "day", ["d1"])
+    got = spark.read.parquet(located).select("k", "v", "day").collect()
+    assert normalise(got) == normalise(want)
+    assert normalise(got) == normalise([("a", 1, "d1"), ("c", 3, "d2"), ("f", 6, "d3"),
+                                        ("b", 20, "d3"), ("e", 5, "d3"), ("g", 7, "d4")])
