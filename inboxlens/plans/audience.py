@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from inboxlens.functions.columns import normalise_address, normalise_label
 from inboxlens.operators.components import connected_components
 from inboxlens.plans.gold import engagement_rows
-from inboxlens.plans.silver import clean_forms, subscriber_rows, unique_interactions
+from inboxlens.plans.silver import INTERACTION_FIELDS, clean_forms, subscriber_rows, unique_interactions
 from inboxlens.session import DEFAULT_AS_OF, DEFAULT_DAY, prepare
 from inboxlens.sources.tables import Feeds
 
@@ -25,7 +25,7 @@ SUPPRESSING_STATUSES = ("unsubscribed", "bounced")
 
 def suppressed_addresses(interactions: DataFrame, subscribers: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Addresses that must not be mailed, with the strongest reason."""
-    ints = (unique_interactions(interactions)
+    ints = (unique_interactions(interactions, INTERACTION_FIELDS)
             .filter(F.col("interaction_type").isin(*SUPPRESSING_TYPES))
             .select(normalise_address("recipient_email").alias("email"),
                     F.col("interaction_type").alias("kind"), F.lit(1).alias("n")))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.plans.gold import account_rows, share
-from inboxlens.plans.silver import campaigns, unique_interactions
+from inboxlens.plans.silver import INTERACTION_FIELDS, campaigns, unique_interactions
 from inboxlens.session import DEFAULT_AS_OF, prepare
 from inboxlens.sources.tables import Feeds
 
@@ -22,7 +22,7 @@ from inboxlens.sources.tables import Feeds
 def per_send_counts(interactions: DataFrame) -> DataFrame:
     """Per send_id: interactions and counts of the types the breakdowns use."""
     t = F.col("interaction_type")
-    return (unique_interactions(interactions).filter(F.col("send_id").isNotNull())
+    return (unique_interactions(interactions, INTERACTION_FIELDS).filter(F.col("send_id").isNotNull())
             .groupBy("send_id")
             .agg(F.count(F.lit(1)).alias("n"),
                  *[F.count_if(t == F.lit(x)).alias(f"n_{x}") for x in ("open", "click", "spam", "bounce")]))
@@ -47,7 +47,7 @@ def breakdown(camps: DataFrame, counts: DataFrame, keys: list[Column], rates: li
 def domain_rows(interactions: DataFrame) -> DataFrame:
     rcpt = F.col("recipient_email")
     domain = F.lower(F.regexp_replace(F.substring_index(rcpt, "@", -1), r"^\s+|\s+$", ""))
-    return (unique_interactions(interactions)
+    return (unique_interactions(interactions, INTERACTION_FIELDS)
             .filter(rcpt.contains("@"))
             .withColumn("domain", domain)
             .filter(F.col("domain") != F.lit(""))

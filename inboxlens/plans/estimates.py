@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inboxlens.functions.columns import normalise_address
-from inboxlens.plans.silver import add_response_delay, interactions_accounts, latest_sends, unique_interactions
+from inboxlens.plans.silver import INTERACTION_FIELDS, add_response_delay, interactions_accounts, latest_sends, unique_interactions
 from inboxlens.session import prepare
 from inboxlens.sources.tables import Feeds
 
@@ -29,7 +29,7 @@ QUANTILE_ACCURACY = 10000
 
 
 def distinct_recipients(interactions: DataFrame) -> DataFrame:
-    ints = unique_interactions(interactions).filter(F.col("send_id").isNotNull())
+    ints = unique_interactions(interactions, INTERACTION_FIELDS).filter(F.col("send_id").isNotNull())
     totals = ints.groupBy("send_id").agg(F.count(F.lit(1)).alias("interactions"))
     pairs = (ints.filter(F.col("recipient_email").isNotNull())
              .select("send_id", "recipient_email").distinct()
@@ -54,7 +54,7 @@ def delay_quantiles(interactions: DataFrame, sends: DataFrame) -> DataFrame:
 def top_domains(interactions: DataFrame, k: int = 20) -> DataFrame:
     rcpt = F.col("recipient_email")
     domain = F.lower(F.regexp_replace(F.substring_index(rcpt, "@", -1), r"^\s+|\s+$", ""))
-    counts = (unique_interactions(interactions).filter(rcpt.contains("@"))
+    counts = (unique_interactions(interactions, INTERACTION_FIELDS).filter(rcpt.contains("@"))
               .select(domain.alias("domain")).filter(F.col("domain") != F.lit(""))
               .groupBy("domain").agg(F.count(F.lit(1)).cast("double").alias("est_interactions")))
     top = counts.orderBy(F.desc("est_interactions"), "domain").limit(k)
@@ -63,7 +63,7 @@ def top_domains(interactions: DataFrame, k: int = 20) -> DataFrame:
 
 
 def daily_openers(interactions: DataFrame, rsd: float = 0.005) -> DataFrame:
-    opens = (unique_interactions(interactions)
+    opens = (unique_interactions(interactions, INTERACTION_FIELDS)
              .filter((F.col("interaction_type") == "open") & F.col("recipient_email").isNotNull()
                      & F.col("interaction_time").isNotNull()))
     return (opens.groupBy(F.to_date("interaction_time").alias("open_date"))

@@ -19,6 +19,7 @@ from inboxlens.functions.columns import (
     days_since, first_match, text_length, ts_lit, weighted_score,
 )
 from inboxlens.plans.silver import (
+    INTERACTION_FIELDS,
     campaigns, forms_accounts, interactions_accounts, latest_server_status, servers_accounts,
     subscriber_rows, unique_interactions,
 )
@@ -48,7 +49,7 @@ def send_rates(interactions: DataFrame) -> DataFrame:
 def campaign_insight_rows(sends: DataFrame, interactions: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per campaign: A1 rates and subject length; content columns as placeholders."""
     camp = campaigns(sends)
-    rates = send_rates(unique_interactions(interactions))
+    rates = send_rates(unique_interactions(interactions, INTERACTION_FIELDS))
     return camp.join(rates, "send_id", "left").select(
         "send_id", "account_id",
         F.col("message_subject").alias("subject"),
@@ -87,7 +88,7 @@ def content_features(body: str = "message_body", subject_length: str = "subject_
 
 def campaign_content_rows(sends: DataFrame, interactions: DataFrame, as_of: dt.datetime) -> DataFrame:
     camp = campaigns(sends)
-    rates = send_rates(unique_interactions(interactions))
+    rates = send_rates(unique_interactions(interactions, INTERACTION_FIELDS))
     feats = content_features()
     return (camp.join(rates, "send_id", "left")
             .withColumn("subject_length", text_length("message_subject").cast("int"))
@@ -126,7 +127,7 @@ def engagement_rows(subscribers: DataFrame, interactions: DataFrame, as_of: dt.d
     """Per subscriber of the base through the day of ``as_of``: engagement."""
     base = subscriber_rows(subscribers, as_of.date(), as_of).select(
         "subscriber_id", "account_id", "email", "subscription_status")
-    rates = recipient_rates(unique_interactions(interactions))
+    rates = recipient_rates(unique_interactions(interactions, INTERACTION_FIELDS))
     joined = base.join(rates, base["email"] == rates["recipient_email"], "left")
     cols = [
         "subscriber_id", "account_id", "total_interactions", "open_rate", "click_rate",

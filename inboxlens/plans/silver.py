@@ -12,6 +12,7 @@ replays and late corrections collapse deterministically.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,24 +29,36 @@ from inboxlens.sources.tables import Feeds
 
 # ---------------------------------------------------------------- versions
 
-def latest_sends(sends: DataFrame, keep_null_keys: bool = False) -> DataFrame:
-    """Latest version of each send; NULL send_id rows optionally pass through."""
-    return latest_per_key(sends, ["send_id"], ["ingestion_time"], keep_null_keys=keep_null_keys)
+def latest_sends(sends: DataFrame, keep_null_keys: bool = False,
+                 columns: Sequence[str] | None = None) -> DataFrame:
+    """Latest version of each send; NULL send_id rows optionally pass through.
+
+    ``columns`` keeps only those columns (plus send_id) and reads no more.
+    """
+    return latest_per_key(sends, ["send_id"], ["ingestion_time"], keep_null_keys=keep_null_keys,
+                          columns=columns)
 
 
-def campaigns(sends: DataFrame) -> DataFrame:
+def campaigns(sends: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Latest send versions that have both an id and an event time."""
-    return latest_sends(sends).filter(F.col("event_time").isNotNull())
+    if columns is not None and "event_time" not in columns:
+        columns = [*columns, "event_time"]
+    return latest_sends(sends, columns=columns).filter(F.col("event_time").isNotNull())
+
+
+# Every interaction column the reports read: all but the free-text details,
+# which is last in table order and so never decides which version wins.
+INTERACTION_FIELDS = ["send_id", "recipient_email", "interaction_type", "interaction_time"]
 
 
-def unique_interactions(interactions: DataFrame) -> DataFrame:
+def unique_interactions(interactions: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per non-NULL interaction_id: its latest ingested version."""
-    return latest_per_key(interactions, ["interaction_id"], ["ingestion_time"])
+    return latest_per_key(interactions, ["interaction_id"], ["ingestion_time"], columns=columns)
 
 
-def unique_forms(forms: DataFrame) -> DataFrame:
+def unique_forms(forms: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per non-NULL submission_id: its latest ingested version."""
-    return latest_per_key(forms, ["submission_id"], ["ingestion_time"])
+    return latest_per_key(forms, ["submission_id"], ["ingestion_time"], columns=columns)
 
 
 # ---------------------------------------------------------------- day slices
@@ -230,8 +243,9 @@ def server_at_send(campaign_rows_: DataFrame, send_server: DataFrame, servers: D
 
 def interactions_accounts(interactions: DataFrame, sends: DataFrame) -> DataFrame:
     """Deduplicated interactions with the account of their send."""
-    acct = latest_sends(sends).select("send_id", "account_id")
-    return (unique_interactions(interactions)
+    acct = latest_sends(sends, columns=["account_id"])
+    return (unique_interactions(interactions, columns=["send_id", "recipient_email",
+                                                        "interaction_type", "interaction_time"])
             .select("interaction_id", "send_id", "interaction_type", "recipient_email",
                     "interaction_time")
             .join(acct, "send_id", "left"))
@@ -239,8 +253,8 @@ def interactions_accounts(interactions: DataFrame, sends: DataFrame) -> DataFram
 
 def forms_accounts(forms: DataFrame, landing_send: DataFrame, sends: DataFrame) -> DataFrame:
     """Deduplicated submissions with the send of their landing page and its account."""
-    acct = latest_sends(sends).select("send_id", "account_id")
-    return (unique_forms(forms).select("submission_id", "landing_id")
+    acct = latest_sends(sends, columns=["account_id"])
+    return (unique_forms(forms, columns=["landing_id"])
             .join(landing_send, "landing_id", "left")
             .join(acct, "send_id", "left")
             .select("submission_id", "landing_id", "send_id", "account_id"))
@@ -299,8 +313,8 @@ def response_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds from each campaign send to each of its interactions."""
     prepare(spark)
     f = Feeds(spark, tables_dir)
-    ints = unique_interactions(f.interactions).select("interaction_id", "send_id", "interaction_time")
-    return add_response_delay(ints, latest_sends(f.sends)).select(
+    ints = unique_interactions(f.interactions, columns=["send_id", "interaction_time"])
+    return add_response_delay(ints, latest_sends(f.sends, columns=["event_time"])).select(
         "interaction_id", "send_id", "response_delay_sec")
 
 
@@ -309,8 +323,9 @@ def subscriber_activity(spark: SparkSession, tables_dir: str, day: dt.date = DEF
     prepare(spark)
     f = Feeds(spark, tables_dir)
     subs = subscriber_rows(f.subscribers, day, DEFAULT_AS_OF)
-    ints = unique_interactions(f.interactions).filter(
-        F.col("interaction_time") <= ts_lit(end_of_day(day)))
+    ints = unique_interactions(
+        f.interactions, columns=["recipient_email", "interaction_type", "interaction_time"],
+    ).filter(F.col("interaction_time") <= ts_lit(end_of_day(day)))
     return fill_activity(subs, ints)
 
 
@@ -318,7 +333,7 @@ def campaign_server_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each campaign's delivery server and that server's address and status at send time."""
     prepare(spark)
     f = Feeds(spark, tables_dir)
-    return server_at_send(latest_sends(f.sends), f.send_server, f.servers)
+    return server_at_send(latest_sends(f.sends, columns=["event_time"]), f.send_server, f.servers)
 
 
 def interactions_with_account(spark: SparkSession, tables_dir: str) -> DataFrame:

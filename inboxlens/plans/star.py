@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from inboxlens.plans.gold import account_rows, engagement_rows, recommendation_rows
 from inboxlens.plans.silver import (
+    INTERACTION_FIELDS,
     add_response_delay, campaigns, latest_sends, latest_server_status, server_at_send,
     subscriber_rows, unique_interactions,
 )
@@ -39,7 +40,7 @@ def subscriber_history(subscribers: DataFrame, interactions: DataFrame) -> DataF
                 .select("subscriber_id", "version_no", *VERSIONED,
                         F.col("date_added").alias("valid_from"), "valid_to",
                         F.col("valid_to").isNull().alias("is_current")))
-    activity = (unique_interactions(interactions).filter(F.col("recipient_email").isNotNull())
+    activity = (unique_interactions(interactions, INTERACTION_FIELDS).filter(F.col("recipient_email").isNotNull())
                 .groupBy("recipient_email")
                 .agg(F.min("interaction_time").alias("first_event_time"),
                      F.max("interaction_time").alias("last_event_time")))
@@ -77,7 +78,7 @@ def interaction_fact(interactions: DataFrame, sends: DataFrame, subscribers: Dat
     key, so the interaction grain is kept.
     """
     sends_latest = latest_sends(sends)
-    ints = unique_interactions(interactions).select(
+    ints = unique_interactions(interactions, INTERACTION_FIELDS).select(
         "interaction_id", "send_id", "recipient_email", "interaction_type", "interaction_time")
     ints = add_response_delay(ints, sends_latest).join(
         sends_latest.select("send_id", F.col("account_id").alias("__acct")), "send_id", "left")
