@@ -2,8 +2,12 @@
 daily unique openers.
 
 * Daily unique openers: few groups of very many addresses, so a
-  HyperLogLog++ sketch per day (``approx_count_distinct``, 0.5% standard
-  error) replaces an exact distinct that would shuffle every address.
+  HyperLogLog sketch per day replaces an exact distinct that would shuffle
+  every address.  The sketch is the DataSketches one (``hll_sketch_agg``,
+  2^16 buckets, about 0.4% standard error, exact while a day is small): it
+  is a compact binary buffer merged map-side, where ``approx_count_distinct``
+  at the same accuracy carries thousands of long fields per group through
+  the aggregation and runs several times slower.
 * Distinct recipients per campaign: very many groups, most small.  A sketch
   per group would cost a fixed-size register array for every campaign, so
   the count is exact and two-phase instead: (send, recipient) pairs are
@@ -62,13 +66,13 @@ def top_domains(interactions: DataFrame, k: int = 20) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "domain", "est_interactions")
 
 
-def daily_openers(interactions: DataFrame, rsd: float = 0.005) -> DataFrame:
+def daily_openers(interactions: DataFrame, lg_k: int = 16) -> DataFrame:
     opens = (unique_interactions(interactions, INTERACTION_FIELDS)
              .filter((F.col("interaction_type") == "open") & F.col("recipient_email").isNotNull()
                      & F.col("interaction_time").isNotNull()))
     return (opens.groupBy(F.to_date("interaction_time").alias("open_date"))
             .agg(F.count(F.lit(1)).alias("opens"),
-                 F.approx_count_distinct(normalise_address("recipient_email"), rsd)
+                 F.hll_sketch_estimate(F.hll_sketch_agg(normalise_address("recipient_email"), lg_k))
                  .cast("double").alias("unique_openers")))
 
 
