@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Default evaluation instant and day used by the report functions when the
 # caller passes none.  The feeds cover May to August 2025, so this instant
@@ -62,6 +62,18 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Model fitting passes over its input several times (scaling statistics,
+    optimiser iterations, scoring); reading a checkpoint instead of the
+    feature plan keeps the feeds from being scanned and joined again each
+    time, and the files outlive a lost executor, unlike cached blocks.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
