@@ -9,17 +9,20 @@ they touch and equi-joined on ``(key, day)`` with a range filter, and the
 open interval after each key's last reference row is equi-joined on the key
 alone.  Every event matches at most one interval, so no pairs multiply, and
 a hot key is spread over its days (and split further by adaptive skew-join
-handling).  Only the reference side is windowed, per key.
+handling).  The end of each reference row's interval is the time of the
+key's next row, found by position in one global sort rather than a window
+per key, so a key with very many reference rows is split over tasks too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inboxlens.operators.dedup import latest_per_key
+from inboxlens.operators.neighbours import with_neighbours
 
 
 def asof_lookup(events: DataFrame, event_id: str, event_key: str, event_time: str,
@@ -34,11 +37,11 @@ def asof_lookup(events: DataFrame, event_id: str, event_key: str, event_time: st
     """
     ref = reference.filter(F.col(ref_key).isNotNull() & F.col(ref_time).isNotNull())
     best = latest_per_key(ref, [ref_key, ref_time], list(ref_order))
-    per_key = Window.partitionBy(ref_key).orderBy(ref_time)
-    intervals = best.select(
+    ends = with_neighbours(best, [ref_key], [ref_time], [ref_time], previous=False, following=True)
+    intervals = ends.select(
         F.col(ref_key).alias("__key"),
         F.col(ref_time).alias("__from"),
-        F.lead(ref_time).over(per_key).alias("__to"),
+        F.col(f"next_{ref_time}").alias("__to"),
         *[F.col(src).alias(out) for out, src in attach.items()],
     )
     probes = (events.select(F.col(event_id).alias("__id"), F.col(event_key).alias("__key"),

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from inboxlens.functions.columns import EMAIL_PATTERN, parse_list_text, whole_seconds_between
 from inboxlens.functions.quality import interaction_rules, send_rules, send_validation_rules, validate_sends
+from inboxlens.operators.dedup import latest_per_key
+from inboxlens.operators.neighbours import with_neighbours
 from inboxlens.plans.gold import churn_rows, engagement_rows
 from inboxlens.plans.silver import campaign_rows, interaction_rows, risk_level
-from inboxlens.operators.dedup import latest_per_key
 from inboxlens.session import DEFAULT_AS_OF, prepare
 from inboxlens.sources.messages import decode_sends
 from inboxlens.sources.tables import Feeds
@@ -114,16 +115,16 @@ def quarantine_summary(messages: DataFrame) -> DataFrame:
 def status_transitions(servers: DataFrame) -> DataFrame:
     """Each change of a server's reported status, in report order.
 
-    The window runs per server over its distinct reports only.
+    Reports are compared with their predecessor among the server's distinct
+    reports; the predecessor is found by position in one global sort, so a
+    server with very many reports is spread over many tasks.
     """
     reports = servers.filter(F.col("server_id").isNotNull()).distinct()
     rest = [c for c in reports.columns if c not in ("server_id", "event_time", "ingestion_time")]
     order = [F.col(c).asc_nulls_first() for c in ("event_time", "ingestion_time", *rest)]
-    w = Window.partitionBy("server_id").orderBy(*order)
-    prev = F.lag(F.struct(F.col("status").alias("s")), 1).over(w)
-    return (reports.select("server_id", "event_time", "status", prev.alias("__prev"))
-            .filter(F.col("__prev").isNotNull() & ~F.col("__prev.s").eqNullSafe(F.col("status")))
-            .select("server_id", "event_time", F.col("__prev.s").alias("from_status"),
+    paired = with_neighbours(reports, ["server_id"], order, ["status"])
+    return (paired.filter(F.col("has_prev") & ~F.col("prev_status").eqNullSafe(F.col("status")))
+            .select("server_id", "event_time", F.col("prev_status").alias("from_status"),
                     F.col("status").alias("to_status")))
 
 

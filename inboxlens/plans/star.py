@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inboxlens.operators.neighbours import with_neighbours
 from inboxlens.plans.gold import account_rows, engagement_rows, recommendation_rows
 from inboxlens.plans.silver import (
     INTERACTION_FIELDS,
@@ -29,17 +30,20 @@ def subscriber_history(subscribers: DataFrame, interactions: DataFrame) -> DataF
     """Type-2 versions: a new version whenever account, email or status changes."""
     snaps = subscribers.filter(F.col("subscriber_id").isNotNull()).distinct()
     order = [F.col(c).asc_nulls_first() for c in ("date_added", *VERSIONED)]
-    w = Window.partitionBy("subscriber_id").orderBy(*order)
     values = F.struct(*[F.col(c) for c in VERSIONED])
-    prev = F.lag(values, 1).over(w)
-    starts = (snaps.withColumn("__start", prev.isNull() | ~values.eqNullSafe(prev))
-              .filter("__start")
-              .withColumn("version_no", F.row_number().over(w).cast("int")))
-    by_version = Window.partitionBy("subscriber_id").orderBy("version_no")
-    versions = (starts.withColumn("valid_to", F.lead("date_added").over(by_version))
-                .select("subscriber_id", "version_no", *VERSIONED,
-                        F.col("date_added").alias("valid_from"), "valid_to",
-                        F.col("valid_to").isNull().alias("is_current")))
+    prev = F.struct(*[F.col(f"prev_{c}").alias(c) for c in VERSIONED])
+    # Neighbours come from one global sort, not a window per subscriber, so a
+    # subscriber with very many snapshots does not land in a single task.
+    starts = (with_neighbours(snaps, ["subscriber_id"], order, list(VERSIONED))
+              .filter(~F.col("has_prev") | ~values.eqNullSafe(prev))
+              .select(*snaps.columns))
+    ends = with_neighbours(starts, ["subscriber_id"], order, ["date_added"], previous=False,
+                           following=True, rank_in_key=True)
+    versions = (ends
+                .select("subscriber_id", F.col("rank_in_key").cast("int").alias("version_no"),
+                        *VERSIONED, F.col("date_added").alias("valid_from"),
+                        F.col("next_date_added").alias("valid_to"),
+                        F.col("next_date_added").isNull().alias("is_current")))
     activity = (unique_interactions(interactions, INTERACTION_FIELDS).filter(F.col("recipient_email").isNotNull())
                 .groupBy("recipient_email")
                 .agg(F.min("interaction_time").alias("first_event_time"),

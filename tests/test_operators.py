@@ -9,10 +9,13 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from inboxlens.operators.asof import asof_lookup
 from inboxlens.operators.components import connected_components
 from inboxlens.operators.dedup import first_per_key, latest_per_key
 from inboxlens.operators.merge import merge_rows, upsert_located, upsert_table
+from inboxlens.operators.neighbours import number_in_order, with_neighbours
 from inboxlens.session import new_run_dir, shared_root
 from tests.rows import normalise
 
@@ -212,3 +215,53 @@ def test_located_upsert_equals_general_upsert(spark):
     assert normalise(got) == normalise(want)
     assert normalise(got) == normalise([("a", 1, "d1"), ("c", 3, "d2"), ("f", 6, "d3"),
                                         ("b", 20, "d3"), ("e", 5, "d3"), ("g", 7, "d4")])
+
+
+def _neighbour_rows(seed: int, n: int = 300) -> list[tuple]:
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(n):
+        key = "hot" if i % 3 == 0 else rnd.choice(["a", "b", None, f"k{i % 11}"])
+        rows.append((key, i, rnd.choice(["up", "down", None])))
+    rnd.shuffle(rows)
+    return rows
+
+
+def test_neighbours_match_brute_force(spark):
+    for seed in range(2):
+        rows = _neighbour_rows(seed)
+        df = spark.createDataFrame(rows, "key string, pos int, state string").repartition(7)
+        got = with_neighbours(df, ["key"], ["pos"], ["state", "pos"], previous=True, following=True,
+                              rank_in_key=True, max_key_rows=None)
+        windowed = with_neighbours(df, ["key"], ["pos"], ["state", "pos"], previous=True, following=True,
+                                   rank_in_key=True)
+        assert normalise(windowed.collect()) == normalise(got.collect())
+        assert number_in_order(df, ["key"], ["pos"]).agg(F.min("__rank"), F.max("__rank"),
+                                                        F.count_distinct("__rank")).first() == (1, 300, 300)
+        groups = {}
+        for r in sorted(rows, key=lambda r: r[1]):
+            groups.setdefault(r[0], []).append(r)
+        want = []
+        for members in groups.values():
+            for j, r in enumerate(members):
+                prev = members[j - 1] if j > 0 else None
+                nxt = members[j + 1] if j + 1 < len(members) else None
+                want.append((*r, prev and prev[2], prev and prev[1], prev is not None,
+                             nxt and nxt[2], nxt and nxt[1], nxt is not None, j + 1))
+        assert got.columns == windowed.columns == ["key", "pos", "state", "prev_state", "prev_pos", "has_prev",
+                                                   "next_state", "next_pos", "has_next", "rank_in_key"]
+        assert normalise(got.collect()) == normalise(want)
+
+
+def test_neighbours_over_many_range_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        df = spark.range(4000).select((F.col("id") % 2).alias("k"), (F.col("id") * 7919 % 4000).alias("t"))
+        got = with_neighbours(df, ["k"], ["t"], ["t"], max_key_rows=None)
+        bad = got.filter(F.col("has_prev") != (F.col("t") > F.lit(1))
+                         | (F.col("has_prev") & (F.col("prev_t") != F.col("t") - 2)))
+        assert got.count() == 4000 and bad.count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
