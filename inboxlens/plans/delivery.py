@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inboxlens.plans.gold import account_rows, share
-from inboxlens.plans.silver import INTERACTION_FIELDS, campaigns, unique_interactions
+from inboxlens.functions.columns import whole_seconds_between
+from inboxlens.plans.silver import INTERACTION_FIELDS, campaigns, latest_sends, unique_interactions
 from inboxlens.session import DEFAULT_AS_OF, prepare
 from inboxlens.sources.tables import Feeds
 
@@ -110,3 +111,82 @@ def account_health_rollup(spark: SparkSession, tables_dir: str, as_of: dt.dateti
                  F.avg("spam_rate").alias("avg_spam_rate"))
             .select("grouping_level", "region", "industry", "accounts", "good_accounts",
                     "risk_accounts", "avg_spam_rate"))
+
+
+def weekly_reputation(camps: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per account and UTC week (Monday start): bounce and spam shares and their change.
+
+    The previous week is the calendar week before, found by joining the
+    per-week rows to themselves shifted by seven days; a week after a week
+    without campaigns has no previous shares.
+    """
+    week = F.to_date(F.date_trunc("week", "event_time")).alias("week_start")
+    weeks = breakdown(camps, counts, [F.col("account_id"), week], ["bounce", "spam"])
+    prev = weeks.select("account_id", F.date_add("week_start", 7).alias("week_start"),
+                        F.col("bounce_rate").alias("prev_bounce_rate"),
+                        F.col("spam_rate").alias("prev_spam_rate"))
+    return (weeks.join(prev, ["account_id", "week_start"], "left")
+            .select("account_id", "week_start", "campaigns", "recipients", "interactions",
+                    "bounce_rate", "spam_rate", "prev_bounce_rate", "prev_spam_rate",
+                    (F.col("bounce_rate") - F.col("prev_bounce_rate")).alias("bounce_rate_change"),
+                    (F.col("spam_rate") - F.col("prev_spam_rate")).alias("spam_rate_change")))
+
+
+def account_weekly_reputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and week: bounce and spam shares and the change from the week before.
+
+    A sender going bad shows as rising shares week on week, before the
+    delivery servers get listed.
+    """
+    prepare(spark)
+    f = Feeds(spark, tables_dir)
+    camps = campaigns(f.sends, ["account_id", "recipient_count"]).filter(F.col("account_id").isNotNull())
+    return weekly_reputation(camps, per_send_counts(f.interactions))
+
+
+# Response delay bands: label and exclusive upper bound in seconds (None: no bound).
+DELAY_BANDS = [
+    ("under 1 hour", 3600),
+    ("1 to 6 hours", 6 * 3600),
+    ("6 to 24 hours", 24 * 3600),
+    ("1 to 3 days", 3 * 86400),
+    ("3 to 7 days", 7 * 86400),
+    ("7 days or more", None),
+]
+
+
+def delay_band(delay: Column) -> tuple[Column, Column]:
+    """Band label and its position (1 = fastest) for a delay in seconds."""
+    label, pos = None, None
+    for i, (name, upper) in enumerate(DELAY_BANDS, start=1):
+        cond = delay < F.lit(upper) if upper is not None else F.lit(True)
+        label = (F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name)))
+        pos = (F.when(cond, F.lit(i)) if pos is None else pos.when(cond, F.lit(i)))
+    return label, pos
+
+
+def delay_histogram(interactions: DataFrame, sends: DataFrame) -> DataFrame:
+    """Per account and delay band: interactions and their share of the account's."""
+    # One join brings both the account and the send time of each interaction.
+    sent = latest_sends(sends, columns=["account_id", "event_time"]).select(
+        "send_id", "account_id", F.col("event_time").alias("__sent"))
+    timed = (unique_interactions(interactions, INTERACTION_FIELDS).join(sent, "send_id")
+             .filter(F.col("account_id").isNotNull() & (F.col("interaction_time") >= F.col("__sent"))))
+    label, pos = delay_band(whole_seconds_between("__sent", "interaction_time"))
+    counts = (timed.groupBy("account_id", label.alias("delay_band"), pos.alias("band_order"))
+              .agg(F.count(F.lit(1)).alias("interactions")))
+    # At most one row per band and account, so this window stays small per key.
+    total = F.sum("interactions").over(Window.partitionBy("account_id"))
+    return counts.select("account_id", "delay_band", F.col("band_order").cast("int"), "interactions",
+                         (F.col("interactions") / total).alias("share"))
+
+
+def response_delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: interactions bucketed by time from send to response.
+
+    Sizes follow-up and resend windows: how much of an account's response
+    arrives within an hour, a day or a week of sending.
+    """
+    prepare(spark)
+    f = Feeds(spark, tables_dir)
+    return delay_histogram(f.interactions, f.sends)
