@@ -13,8 +13,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from inboxlens.functions.columns import parse_list_text, ts_lit, whole_seconds_between
+from inboxlens.operators.asof import asof_lookup
+from inboxlens.operators.dedup import latest_per_key
 from inboxlens.plans.gold import account_rows, share
-from inboxlens.functions.columns import whole_seconds_between
 from inboxlens.plans.silver import INTERACTION_FIELDS, campaigns, latest_sends, unique_interactions
 from inboxlens.session import DEFAULT_AS_OF, prepare
 from inboxlens.sources.tables import Feeds
@@ -190,3 +192,43 @@ def response_delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     f = Feeds(spark, tables_dir)
     return delay_histogram(f.interactions, f.sends)
+
+
+def _list_names(c: str) -> Column:
+    return F.explode(F.array_distinct(parse_list_text(c)))
+
+
+def exposure_rows(sends: DataFrame, send_server: DataFrame, servers: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Per blacklist name: servers on it now, and campaigns sent through a listed server.
+
+    "Now" is each server's latest report up to ``as_of``.  A campaign counts
+    for a list when the report its server had at send time (the as-of
+    lookup) names that list.  Only list names ever reported appear.
+    """
+    upto = servers.filter(F.col("event_time") <= ts_lit(as_of))
+    latest = latest_per_key(upto, ["server_id"], ["event_time", "ingestion_time"])
+    now = (latest.select("server_id", _list_names("blacklist_status").alias("blacklist"))
+           .groupBy("blacklist").agg(F.count(F.lit(1)).alias("servers_listed_now")))
+    linked = campaigns(sends, ["event_time"]).select("send_id", "event_time").join(send_server, "send_id")
+    at_send = asof_lookup(linked, "send_id", "server_id", "event_time",
+                          servers, "server_id", "event_time", ["ingestion_time"],
+                          {"__lists": "blacklist_status"})
+    sent = (at_send.select("send_id", "server_id", _list_names("__lists").alias("blacklist"))
+            .groupBy("blacklist")
+            .agg(F.count_distinct("send_id").alias("campaigns_sent_listed"),
+                 F.count_distinct("server_id").alias("servers_used_listed")))
+    return (now.join(sent, "blacklist", "full")
+            .select("blacklist",
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in
+                      ("servers_listed_now", "campaigns_sent_listed", "servers_used_listed")]))
+
+
+def blacklist_exposure(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per blacklist: how many servers stand on it and how much mail went out while listed.
+
+    Tells which list to work on first: one that holds few servers but saw
+    many campaigns sent through them matters more than its size suggests.
+    """
+    prepare(spark)
+    f = Feeds(spark, tables_dir)
+    return exposure_rows(f.sends, f.send_server, f.servers, as_of)
