@@ -157,16 +157,21 @@ DELAY_BANDS = [
 ]
 
 
-def delay_band(delay: Column) -> tuple[Column, Column]:
-    """Band label and its position (1 = fastest) for a delay in seconds."""
+def band_of(value: Column, bands: list[tuple[str, int | None]]) -> tuple[Column, Column]:
+    """Band label and its position (1 = lowest) for a value, from (label, upper bound) pairs."""
     label, pos = None, None
-    for i, (name, upper) in enumerate(DELAY_BANDS, start=1):
-        cond = delay < F.lit(upper) if upper is not None else F.lit(True)
+    for i, (name, upper) in enumerate(bands, start=1):
+        cond = value < F.lit(upper) if upper is not None else F.lit(True)
         label = (F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name)))
         pos = (F.when(cond, F.lit(i)) if pos is None else pos.when(cond, F.lit(i)))
     return label, pos
 
 
+def delay_band(delay: Column) -> tuple[Column, Column]:
+    """Band label and its position (1 = fastest) for a delay in seconds."""
+    return band_of(delay, DELAY_BANDS)
+
+
 def delay_histogram(interactions: DataFrame, sends: DataFrame) -> DataFrame:
     """Per account and delay band: interactions and their share of the account's."""
     # One join brings both the account and the send time of each interaction.
@@ -232,3 +237,34 @@ def blacklist_exposure(spark: SparkSession, tables_dir: str, as_of: dt.datetime
     prepare(spark)
     f = Feeds(spark, tables_dir)
     return exposure_rows(f.sends, f.send_server, f.servers, as_of)
+
+
+# Subject length bands: label and exclusive upper bound in characters (None: no bound).
+SUBJECT_BANDS = [
+    ("under 20", 20),
+    ("20 to 39", 40),
+    ("40 to 59", 60),
+    ("60 or more", None),
+]
+
+
+def subject_length_rows(sends: DataFrame, interactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Open and click shares per account industry and subject-length band.
+
+    Campaigns without a subject are left out; campaigns of accounts missing
+    from the account table fall under a NULL industry.
+    """
+    camps = (campaigns(sends, ["account_id", "recipient_count", "message_subject"])
+             .filter(F.col("message_subject").isNotNull())
+             .join(accounts.select("account_id", "industry"), "account_id", "left"))
+    label, pos = band_of(F.length("message_subject"), SUBJECT_BANDS)
+    camps = camps.withColumn("subject_band", label).withColumn("band_order", pos.cast("int"))
+    return breakdown(camps, per_send_counts(interactions),
+                     [F.col("industry"), F.col("subject_band"), F.col("band_order")], ["open", "click"])
+
+
+def campaign_subject_length_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open and click shares by subject-length band and account industry, to guide subject writing."""
+    prepare(spark)
+    f = Feeds(spark, tables_dir)
+    return subject_length_rows(f.sends, f.interactions, f.accounts)
