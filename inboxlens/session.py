@@ -45,20 +45,16 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 
-    It is read from ``spark.checkpoint.dir``.  Where the setting is absent
-    (a laptop or a test session) the folder becomes ``_checkpoints`` under
-    the session's warehouse directory and is registered as the checkpoint
-    directory, so checkpoint() works too.
+    It is read from ``spark.checkpoint.dir``.  Where that is unset (a laptop
+    or a test session) the context's checkpoint folder serves, and where that
+    is unset too it becomes ``_checkpoints`` under the warehouse directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
