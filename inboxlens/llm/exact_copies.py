@@ -20,20 +20,12 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxlens.llm.tables import read_documents
+from inboxlens.llm.tables import ascii_lower, read_documents
 from inboxlens.session import new_run_dir
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def ascii_lower(text: Column) -> Column:
-    """The text with A to Z lower-cased and every other character kept; NULL gives ''."""
-    text = F.coalesce(text, F.lit(""))
-    plain = F.octet_length(text) == F.char_length(text)
-    return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-
-
 def sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
