@@ -8,13 +8,14 @@ space and the control characters 9 to 13; A to Z count as a to z.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 # Bytes of text worked on at once; a longer text is taken alone.  numpy needs
 # about 40 times this much memory meanwhile.
@@ -22,6 +23,8 @@ CHUNK_BYTES = 2_000_000
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Spaces, signs and control characters; everything but ASCII letters, digits and other scripts.
+SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -79,6 +82,15 @@ class Words:
         return out[at], at
 
 
+def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply ``work`` to all rows of ``docs``, some texts (column ``text``) at a time."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch, "text"):
+                yield work(piece)
+    return docs.mapInArrow(each, schema)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts in a row, and where each begins (NULL counts as empty)."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -102,14 +114,13 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iter
         at = to
 
 
-def words(texts: pa.Array, lower: bool = True) -> Words:
-    """All words of the texts, in order."""
+def words(texts: pa.Array, breaks: np.ndarray = SPACE) -> Words:
+    """All words of the texts, in order; ``breaks`` tells for each byte whether it ends a word."""
     data, offsets = text_bytes(texts)
     n = len(data)
-    if lower:
-        data = LOWER[data]
+    data = LOWER[data]
     inside = np.zeros(n + 2, dtype=bool)
-    inside[1:-1] = ~SPACE[data]
+    inside[1:-1] = ~breaks[data]
     first = inside[1:-1] & ~inside[:-2]
     last = inside[1:-1] & ~inside[2:]
     edge = offsets[1:-1]
