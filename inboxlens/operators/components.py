@@ -1,13 +1,12 @@
-"""Connected components of a bipartite graph (node -- attribute).
-
-Nodes sharing an attribute value belong together, transitively.  Instead
-of emitting every pair of nodes that share a value (quadratic in a hot
-value), labels alternate between the two sides: each value takes the least
-label of its nodes, then each node takes the least label of its values.
-Both steps are aggregations with map-side partial results, so a value
-shared by a third of all nodes is combined where it lies.  The loop ends
-when no label changes; the label table is checkpointed every round (to
-``spark.checkpoint.dir``) so the plan does not grow with the rounds.
+"""Connected components of links between records.
+
+Links are rewired until every component is a star around its least id.  One
+round points each node's larger neighbours at its least neighbour, then does
+the same with its smaller ones (large-star and small-star).  The number of
+rounds grows with the logarithm of the longest chain, not with its length.
+A node's least neighbour is an aggregate with partial results, so a node with
+very many links is no single task's work.  Each round is checkpointed to
+``spark.checkpoint.dir``, so the plan does not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -15,28 +14,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inboxlens.session import materialise
+
+
+def _rewired(links: DataFrame) -> DataFrame:
+    """Each ``(u, v)`` as ``(v, least id among u and its v)``, without loops and repeats."""
+    least = links.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return links.join(least, "u").select("u", "v", "m")
+
+
+def link_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """``(node, component)`` of every node of a link, the component being its least node.
+
+    ``links`` may repeat and go either way; rows with a NULL end are ignored.
+    A node that is linked with itself only is a component of its own.
+    """
+    ends = links.select(F.col(left).alias("u"), F.col(right).alias("v")).dropna()
+    ends = materialise(ends.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    nodes = ends.select("u").union(ends.select("v")).distinct()
+    links, state = ends.filter("u != v"), None
+    while True:
+        large = _rewired(links.union(links.select("v", "u"))).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        small = _rewired(large.distinct())
+        small = small.select(F.col("v").alias("u"), F.col("m").alias("v")).union(small.select("u", "m")).filter("u != v")
+        links = materialise(small.distinct())
+        before, state = state, links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+    return (nodes.join(links, "u", "left")
+            .select(F.col("u").alias("node"), F.coalesce("v", "u").alias("component")))
+
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str, value: str,
-                         max_rounds: int = 100) -> DataFrame:
-    """Least node id of each node's component, as ``(node, component)``.
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str, value: str) -> DataFrame:
+    """Least node id of each node's component, as ``(node, component)``; nodes sharing a value belong together.
 
-    ``nodes`` holds distinct node ids; ``edges`` holds ``(node, value)``
-    pairs (duplicates allowed).  Raises if the labels have not settled
-    after ``max_rounds`` rounds.
+    ``nodes`` holds distinct node ids; ``edges`` holds ``(node, value)`` pairs
+    (duplicates allowed).  Each value links its nodes to the least of them, so
+    no pairs of nodes are formed.
     """
-    links = edges.select(node, value).distinct()
-    labels = nodes.select(node, F.col(node).alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        by_value = (links.join(labels, node)
-                    .groupBy(value).agg(F.min("component").alias("v_label")))
-        offered = (links.join(by_value, value)
-                   .groupBy(node).agg(F.min("v_label").alias("offer")))
-        updated = (labels.join(offered, node, "left")
-                   .select(node, F.least("component", F.coalesce("offer", "component"))
-                           .alias("component"),
-                           (F.coalesce("offer", "component") < F.col("component")).alias("changed"))
-                   .checkpoint())
-        if updated.filter("changed").limit(1).count() == 0:
-            return updated.select(node, "component")
-        labels = updated.select(node, "component")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    edges = edges.select(node, value).dropna()
+    least = edges.groupBy(value).agg(F.min(node).alias("__least"))
+    found = link_components(edges.join(least, value), node, "__least")
+    return (nodes.join(found, nodes[node] == found["node"], "left")
+            .select(nodes[node], F.coalesce("component", nodes[node]).alias("component")))
