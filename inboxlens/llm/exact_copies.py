@@ -32,13 +32,17 @@ def sha256(text: Column) -> Column:
 
 @contextmanager
 def _disk_state(spark: SparkSession) -> Iterator[None]:
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key)
-    spark.conf.set(key, ROCKSDB)
+    """State stores on disk, which take no space before they need it: there is one per shuffle partition."""
+    state = "spark.sql.streaming.stateStore"
+    wanted = {f"{state}.providerClass": ROCKSDB, f"{state}.rocksdb.allowFAllocate": "false"}
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def _registry(spark: SparkSession, new: DataFrame, root: str) -> DataFrame:
