@@ -28,6 +28,8 @@ from inboxlens.operators.components import link_components
 from inboxlens.session import new_run_dir
 
 FRAGMENTS = 8
+# Rows of two numbers that every executor may hold to pick texts without a shuffle.
+BROADCAST_ROWS = 1_000_000
 # N-grams are counted together by hash; the counts only decide their order, so any number is right.
 COUNTERS = 1 << 16
 
@@ -83,7 +85,10 @@ def _similar(pairs: DataFrame, docs: DataFrame, members: DataFrame, size: int, p
     pairs.write.parquet(f"{path}/pairs")
     pairs = pairs.sparkSession.read.parquet(f"{path}/pairs")
     keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    needed = keys.join(members, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    keys.join(members, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id")).write.parquet(f"{path}/needed")
+    needed = pairs.sparkSession.read.parquet(f"{path}/needed")
+    if needed.count() <= BROADCAST_ROWS:  # else all texts are shuffled to find these
+        needed = F.broadcast(needed)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         gram, bounds = gram_sets(batch.column("text"), size)
