@@ -75,6 +75,11 @@ def parse_list_text(c: str | Column) -> Column:
     return F.when(c.rlike(LIST_TEXT), items)
 
 
+def list_size(items: Column) -> Column:
+    """Number of entries of a list; 0 for NULL, whatever the ANSI setting."""
+    return F.greatest(F.size(items), F.lit(0))
+
+
 def days_since(ts: str | Column, as_of: dt.datetime) -> Column:
     """Calendar days from the date of ``ts`` to the date of ``as_of``."""
     return F.datediff(date_lit(as_of), F.to_date(col(ts)))

@@ -37,7 +37,7 @@ def asof_lookup(events: DataFrame, event_id: str, event_key: str, event_time: st
     """
     ref = reference.filter(F.col(ref_key).isNotNull() & F.col(ref_time).isNotNull())
     best = latest_per_key(ref, [ref_key, ref_time], list(ref_order))
-    ends = with_neighbours(best, [ref_key], [ref_time], [ref_time], previous=False, following=True)
+    ends = with_neighbours(best, [ref_key], ref_time, [], [ref_time], previous=False, following=True)
     intervals = ends.select(
         F.col(ref_key).alias("__key"),
         F.col(ref_time).alias("__from"),

@@ -1,23 +1,9 @@
-"""Previous and next row within a key, in a given order, without a per-key window.
+"""Previous and next row within a key, in time order, without a window over the whole key.
 
-``lag``/``lead`` over ``Window.partitionBy(key)`` sort and scan all rows of
-one key in one task; a key holding a third of the table stalls the job.
-Here rows are instead laid out in one global order with a range-partitioned
-sort, which splits a hot key over as many tasks as its rows need, and each
-row gets its contiguous position in that order.  The neighbour of a row is
-then the row at position +-1, found by an equi-join on the position: a
-unique, evenly spread key, so no task gets more than its share.  The
-neighbour belongs to the same key exactly when its key columns are equal.
-
-The laid-out rows are checkpointed into the shared folder: positions come
-from partition ids and row counters, which must not change between the
-passes that read them, also after an executor is lost.
-
-That layout costs a checkpoint and a join per direction, which only pays
-off when some key is too large for one task.  ``with_neighbours`` therefore
-first counts rows per key (a partially aggregated count, one small row per
-key and task) and uses plain ``lag``/``lead`` windows while the largest key
-stays within ``max_key_rows``.
+``lag``/``lead`` over a key sort all of its rows in one task, and one key may
+hold a third of the table.  Here the windows cover one key and day.  The first
+and last row of each day then find their neighbours among the day before and
+after through a summary with one row per key and day.
 """
 
 from __future__ import annotations
@@ -27,94 +13,47 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inboxlens.session import materialise
-
-RANK = "__rank"
-
-# Rows one task may sort for a single key before the key counts as hot.
-MAX_KEY_ROWS = 2_000_000
-
-
-def _sort_columns(keys: Sequence[str], order: Sequence[str | Column]) -> list[Column]:
-    cols = [F.col(k).asc_nulls_first() for k in keys]
-    return cols + [F.col(o).asc_nulls_first() if isinstance(o, str) else o for o in order]
-
 
-def number_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """``df`` plus ``__rank``, the 1-based position of each row in (keys, order).
-
-    Rows that tie on every sort column get distinct positions in an
-    unspecified order, so callers pass an order that is total where it
-    matters.  The per-partition offsets table has one row per partition of
-    the sort, so broadcasting it is bounded by the partition count.
-    """
-    sort = _sort_columns(keys, order)
-    part = F.spark_partition_id()
-    laid = materialise(
-        df.repartitionByRange(*sort).sortWithinPartitions(*sort)
-        .withColumn("__part", part)
-        .withColumn("__idx", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)))
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (laid.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-               .select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")))
-    return (laid.join(F.broadcast(offsets), "__part")
-            .select(*df.columns, (F.col("__offset") + F.col("__idx") + 1).alias(RANK)))
-
-
-def largest_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows of the most frequent key (0 for an empty frame)."""
-    top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
+def _sort_columns(order: Sequence[str | Column]) -> list[Column]:
+    return [F.col(o).asc_nulls_first() if isinstance(o, str) else o for o in order]
 
 
-def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+def with_neighbours(df: DataFrame, keys: Sequence[str], time: str, order: Sequence[str | Column],
                     columns: Sequence[str], previous: bool = True, following: bool = False,
-                    rank_in_key: bool = False, max_key_rows: int | None = MAX_KEY_ROWS) -> DataFrame:
+                    rank_in_key: bool = False) -> DataFrame:
     """Attach the previous and/or next row's ``columns`` within each key.
 
-    Adds ``prev_<c>`` and ``has_prev`` (and ``next_<c>``, ``has_next``); the
-    value columns are NULL and the flag false on a key's first (last) row.
-    Rows with NULL keys form their own group, as in a window.  With
-    ``rank_in_key`` the 1-based position within the key is added as
-    ``rank_in_key``.  ``max_key_rows`` bounds the rows a per-key window may
-    sort in one task; ``None`` always takes the global sort.
+    Rows are ordered by ``time`` (NULL first), then by ``order``.  Adds
+    ``prev_<c>`` and ``has_prev`` (and ``next_<c>``, ``has_next``); the value
+    columns are NULL and the flag false on a key's first (last) row.  Rows
+    with NULL keys form their own group, as in a window.  With ``rank_in_key``
+    the 1-based position within the key is added.  Rows that tie on every sort
+    column come in no fixed order.
     """
-    if max_key_rows is not None and largest_key_rows(df, keys) <= max_key_rows:
-        return _windowed(df, keys, order, columns, previous, following, rank_in_key)
-    ranked = number_in_order(df, keys, order)
-    out = ranked
-    steps = ([("prev", 1)] if previous else []) + ([("next", -1)] if following else [])
-    for name, shift in steps:
-        # Row r's previous row is the row at r - 1: shift that row's rank up by one.
-        side = ranked.select((F.col(RANK) + F.lit(shift)).alias(RANK),
-                             F.lit(True).alias(f"__{name}_present"),
-                             *[F.col(k).alias(f"__{name}_key{i}") for i, k in enumerate(keys)],
-                             *[F.col(c).alias(f"__{name}_{c}") for c in columns])
-        hit = F.col(f"__{name}_present").isNotNull()
-        for i, k in enumerate(keys):
-            hit = hit & F.col(k).eqNullSafe(F.col(f"__{name}_key{i}"))
-        out = out.join(side, RANK, "left").select(
-            *out.columns,
-            *[F.when(hit, F.col(f"__{name}_{c}")).alias(f"{name}_{c}") for c in columns],
-            hit.alias(f"has_{name}"))
-    if rank_in_key:
-        # One row per key; a hot key's many rows meet its single row here,
-        # which adaptive skew-join handling splits.
-        first = (ranked.groupBy(*keys).agg(F.min(RANK).alias("__first"))
-                 .select(*[F.col(k).alias(f"__first_key{i}") for i, k in enumerate(keys)], "__first"))
-        cond = [F.col(k).eqNullSafe(F.col(f"__first_key{i}")) for i, k in enumerate(keys)]
-        out = out.join(first, cond).select(*out.columns, (F.col(RANK) - F.col("__first") + 1).alias("rank_in_key"))
-    return out.drop(RANK)
-
-
-def _windowed(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], columns: Sequence[str],
-              previous: bool, following: bool, rank_in_key: bool) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*_sort_columns([], order))
-    present = F.lit(True)
-    extra = []
-    for name, fn in ([("prev", F.lag)] if previous else []) + ([("next", F.lead)] if following else []):
-        extra += [fn(F.col(c)).over(w).alias(f"{name}_{c}") for c in columns]
-        extra.append(F.coalesce(fn(present).over(w), F.lit(False)).alias(f"has_{name}"))
+    days = df.withColumns({"__day": F.to_date(time), "__row": F.struct(*columns)})
+    within = Window.partitionBy(*keys, "__day").orderBy(F.col(time).asc_nulls_first(), *_sort_columns(order))
+    across = Window.partitionBy(*keys).orderBy(F.col("__day").asc_nulls_first())
+    ranked = days.withColumns({"__before": F.lag("__row").over(within), "__after": F.lead("__row").over(within),
+                               "__place": F.row_number().over(within)})
+    # The struct of a row is never NULL, so a NULL neighbour marks the first or last row of a day.
+    per_day = ranked.groupBy(*keys, "__day").agg(
+        F.max(F.when(F.col("__before").isNull(), F.struct("__row"))).alias("__first"),
+        F.max(F.when(F.col("__after").isNull(), F.struct("__row"))).alias("__last"),
+        F.count(F.lit(1)).alias("__n"))
+    earlier = F.sum("__n").over(across.rowsBetween(Window.unboundedPreceding, -1))
+    linked = per_day.select(
+        *[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)], F.col("__day").alias("__of_day"),
+        F.lag("__last").over(across)["__row"].alias("__day_before"),
+        F.lead("__first").over(across)["__row"].alias("__day_after"), F.coalesce(earlier, F.lit(0)).alias("__earlier"))
+    same = F.col("__day").eqNullSafe(F.col("__of_day"))
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"__key{i}"))
+    out = ranked.join(linked, same)
+    added = []
+    for name, near, far in (("prev", "__before", "__day_before"), ("next", "__after", "__day_after")):
+        if previous if name == "prev" else following:
+            row = F.coalesce(near, far)
+            added += [row[c].alias(f"{name}_{c}") for c in columns] + [row.isNotNull().alias(f"has_{name}")]
     if rank_in_key:
-        extra.append(F.row_number().over(w).cast("long").alias("rank_in_key"))
-    return df.select(*df.columns, *extra)
+        added.append((F.col("__earlier") + F.col("__place")).cast("long").alias("rank_in_key"))
+    return out.select(*df.columns, *added)

@@ -31,7 +31,7 @@ from inboxlens.plans.star import (
     account_dimension, account_performance_fact, campaign_dimension, engagement_fact,
     interaction_fact, server_dimension, server_health_fact, subscriber_history,
 )
-from inboxlens.session import DEFAULT_AS_OF, DEFAULT_DAY, end_of_day, new_run_dir, prepare
+from inboxlens.session import DEFAULT_AS_OF, DEFAULT_DAY, end_of_day, materialise, new_run_dir, prepare
 from inboxlens.sources.schemas import BRONZE_TABLES
 from inboxlens.sources.tables import (
     Feeds, append_table, overwrite_partitions, overwrite_table, path_exists, table_path,
@@ -59,7 +59,8 @@ def csv_scan(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     ``multiline`` allows quoted line breaks in bodies; set it to False for
     feeds known to be single-line, which lets Spark split large files.
     """
-    return (spark.read.option("header", True).option("inferSchema", False)
+    # With a NULL marker that no text holds, a quoted empty text stays apart from a missing one.
+    return (spark.read.option("header", True).option("inferSchema", False).option("nullValue", "\u0000")
             .option("multiLine", multiline).option("escape", '"')
             .csv(path))
 
@@ -145,13 +146,25 @@ def silver_sources(f: Feeds, day: dt.date, as_of: dt.datetime) -> dict[str, tupl
     }
 
 
+def replace_day(rows: DataFrame, path: str, day: dt.date) -> None:
+    """Replace one ``process_date`` of a table by ``rows``, also when there are none."""
+    spark = rows.sparkSession
+    rows = materialise(rows)
+    if not rows.isEmpty():
+        overwrite_partitions(rows, path, "process_date")
+    elif path_exists(spark, path):
+        table = spark.read.schema(rows.schema).parquet(path)
+        if not table.filter(F.col("process_date") == day).isEmpty():
+            overwrite_table(materialise(table.filter(F.col("process_date") != day)), path, "process_date")
+
+
 def run_silver(spark: SparkSession, f: Feeds, root: str, day: dt.date, as_of: dt.datetime) -> DataFrame:
     """Daily silver job: upsert five tables in order, set NULL-key rows aside.
 
     Stops at the first failing table (the exception propagates).
     """
     prepare(spark)
-    rows = []
+    rows, set_aside = [], None
     for table, (source, rejects) in silver_sources(f, day, as_of).items():
         key, part = SILVER_KEYS[table]
         source_rows = source.count()
@@ -159,8 +172,9 @@ def run_silver(spark: SparkSession, f: Feeds, root: str, day: dt.date, as_of: dt
         rejected = rejects.select(F.lit(table).alias("table_name"),
                                   F.to_json(F.struct(*rejects.columns)).alias("record"),
                                   date_lit(day).alias("process_date"))
-        overwrite_partitions(rejected, table_path(root, "silver", "rejects"), "process_date")
+        set_aside = rejected if set_aside is None else set_aside.unionByName(rejected)
         rows.append((table, source_rows, rejects.count()))
+    replace_day(set_aside, table_path(root, "silver", "rejects"), day)
     return _report(spark, rows, "table_name string, source_rows bigint, rejected_rows bigint")
 
 

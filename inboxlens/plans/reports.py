@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inboxlens.functions.columns import EMAIL_PATTERN, parse_list_text, whole_seconds_between
+from inboxlens.functions.columns import EMAIL_PATTERN, list_size, parse_list_text, whole_seconds_between
 from inboxlens.functions.quality import interaction_rules, send_rules, send_validation_rules, validate_sends
 from inboxlens.operators.dedup import latest_per_key
 from inboxlens.operators.neighbours import with_neighbours
@@ -116,13 +116,13 @@ def status_transitions(servers: DataFrame) -> DataFrame:
     """Each change of a server's reported status, in report order.
 
     Reports are compared with their predecessor among the server's distinct
-    reports; the predecessor is found by position in one global sort, so a
-    server with very many reports is spread over many tasks.
+    reports; windows cover one day, so a server with very many reports is
+    spread over many tasks.
     """
     reports = servers.filter(F.col("server_id").isNotNull()).distinct()
     rest = [c for c in reports.columns if c not in ("server_id", "event_time", "ingestion_time")]
-    order = [F.col(c).asc_nulls_first() for c in ("event_time", "ingestion_time", *rest)]
-    paired = with_neighbours(reports, ["server_id"], order, ["status"])
+    order = [F.col(c).asc_nulls_first() for c in ("ingestion_time", *rest)]
+    paired = with_neighbours(reports, ["server_id"], "event_time", order, ["status"])
     return (paired.filter(F.col("has_prev") & ~F.col("prev_status").eqNullSafe(F.col("status")))
             .select("server_id", "event_time", F.col("prev_status").alias("from_status"),
                     F.col("status").alias("to_status")))
@@ -144,7 +144,7 @@ def daily_risk_levels(servers: DataFrame) -> DataFrame:
     last_of_day = latest_per_key(dated, ["server_id", "__day"], ["event_time", "ingestion_time"])
     bl = last_of_day.schema["blacklist_status"].dataType
     items = F.col("blacklist_status") if bl.typeName() == "array" else parse_list_text("blacklist_status")
-    levels = (last_of_day.withColumn("blacklist_count", F.coalesce(F.size(items), F.lit(0)))
+    levels = (last_of_day.withColumn("blacklist_count", list_size(items))
               .withColumn("risk_level", risk_level())
               .select("server_id", "__day", "risk_level"))
     w = Window.partitionBy("server_id").orderBy("__day")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.functions.columns import (
-    first_match, on_day, parse_list_text, through_day, ts_lit, whole_seconds_between,
+    list_size, first_match, on_day, parse_list_text, through_day, ts_lit, whole_seconds_between,
 )
 from inboxlens.functions.quality import interaction_rules, quality_columns, send_rules
 from inboxlens.operators.asof import asof_lookup
@@ -182,7 +182,7 @@ def latest_server_status(servers: DataFrame, as_of: dt.datetime) -> DataFrame:
                   .select(
                       "server_id", "ip_address", "profile_id", "current_score", "status",
                       F.array_join("__items", ",").alias("blacklist_status"),
-                      F.coalesce(F.size("__items"), F.lit(0)).cast("int").alias("blacklist_count"),
+                      list_size(F.col("__items")).cast("int").alias("blacklist_count"),
                       "event_time",
                   )
                   .withColumn("risk_level", risk_level())

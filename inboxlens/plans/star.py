@@ -29,21 +29,19 @@ VERSIONED = ("account_id", "email", "subscription_status")
 def subscriber_history(subscribers: DataFrame, interactions: DataFrame) -> DataFrame:
     """Type-2 versions: a new version whenever account, email or status changes."""
     snaps = subscribers.filter(F.col("subscriber_id").isNotNull()).distinct()
-    order = [F.col(c).asc_nulls_first() for c in ("date_added", *VERSIONED)]
+    order = [F.col(c).asc_nulls_first() for c in VERSIONED]
     values = F.struct(*[F.col(c) for c in VERSIONED])
     prev = F.struct(*[F.col(f"prev_{c}").alias(c) for c in VERSIONED])
-    # Neighbours come from one global sort, not a window per subscriber, so a
-    # subscriber with very many snapshots does not land in a single task.
-    starts = (with_neighbours(snaps, ["subscriber_id"], order, list(VERSIONED))
+    starts = (with_neighbours(snaps, ["subscriber_id"], "date_added", order, list(VERSIONED))
               .filter(~F.col("has_prev") | ~values.eqNullSafe(prev))
               .select(*snaps.columns))
-    ends = with_neighbours(starts, ["subscriber_id"], order, ["date_added"], previous=False,
+    ends = with_neighbours(starts, ["subscriber_id"], "date_added", order, ["date_added"], previous=False,
                            following=True, rank_in_key=True)
     versions = (ends
                 .select("subscriber_id", F.col("rank_in_key").cast("int").alias("version_no"),
                         *VERSIONED, F.col("date_added").alias("valid_from"),
                         F.col("next_date_added").alias("valid_to"),
-                        F.col("next_date_added").isNull().alias("is_current")))
+                        (~F.col("has_next")).alias("is_current")))
     activity = (unique_interactions(interactions, INTERACTION_FIELDS).filter(F.col("recipient_email").isNotNull())
                 .groupBy("recipient_email")
                 .agg(F.min("interaction_time").alias("first_event_time"),

@@ -14,6 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from inboxlens.sources.schemas import FEEDS
 
@@ -84,6 +85,18 @@ class Feeds:
         return self._read("send_server")
 
 
+def stream_feed(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
+    """One feed as a stream, whether its table is a single file or a folder of part files."""
+    path = feed_path(tables_dir, name)
+    reader = spark.readStream.schema(schema)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(hadoop_path).isDirectory():
+        return reader.parquet(path)
+    # Spark streams folders only, so a single file is picked from its folder by name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
 def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxlens.sources.messages import message_source
-from inboxlens.sources.schemas import BRONZE_INTERACTIONS
+from inboxlens.sources.schemas import BRONZE_INTERACTIONS, SEND_MESSAGES
+from inboxlens.sources.tables import stream_feed
 from inboxlens.session import new_run_dir, prepare
 from inboxlens.streaming import sends as S
 from inboxlens.streaming.interactions import start_hourly_counts
@@ -22,7 +22,7 @@ ONCE = {"availableNow": True}
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return message_source(spark, tables_dir, file_name="send_messages.parquet")
+    return stream_feed(spark, tables_dir, "send_messages", SEND_MESSAGES)
 
 
 def stream_sends_raw(spark: SparkSession, tables_dir: str, tap_format: str | None = "console") -> DataFrame:
@@ -57,9 +57,8 @@ def stream_dedup_sends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First message of each send_id from the send stream."""
     prepare(spark)
     run = new_run_dir(spark, "stream_dedup_sends")
-    q = S.start_merge(S.dedup_rows(_messages(spark, tables_dir)), f"{run}/sends",
-                      f"{run}/checkpoint", ["send_id"], order=list(S.FIRST_MESSAGE),
-                      keep_latest=False, trigger=ONCE)
+    q = S.start_append_new(S.dedup_rows(_messages(spark, tables_dir)), f"{run}/sends",
+                           f"{run}/checkpoint", ["send_id"], order=list(S.FIRST_MESSAGE), trigger=ONCE)
     S.await_all([q])
     return spark.read.parquet(f"{run}/sends").select(
         "send_id", "partition_no", "msg_offset", "account_id", "recipient_count",
@@ -99,8 +98,7 @@ def stream_hourly_interaction_counts(spark: SparkSession, tables_dir: str) -> Da
     """Hourly interaction counts by type with a 24-hour lateness limit."""
     prepare(spark)
     run = new_run_dir(spark, "stream_hourly_interaction_counts")
-    src = (spark.readStream.schema(BRONZE_INTERACTIONS)
-           .option("pathGlobFilter", "email_interactions.parquet").parquet(tables_dir))
-    q = start_hourly_counts(src, f"{run}/counts", f"{run}/checkpoint", trigger=ONCE)
+    src = stream_feed(spark, tables_dir, "email_interactions", BRONZE_INTERACTIONS)
+    q = start_hourly_counts(src, f"{run}/interactions", f"{run}/counts", f"{run}/checkpoint", trigger=ONCE)
     S.await_all([q])
     return spark.read.parquet(f"{run}/counts")

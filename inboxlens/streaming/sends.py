@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from inboxlens.functions.quality import validate_sends
+from inboxlens.operators.dedup import first_per_key
 from inboxlens.operators.merge import upsert_table
+from inboxlens.sources.tables import path_exists
 from inboxlens.sources.messages import decode_sends
 from inboxlens.sources.schemas import SEND_FIELDS
 
@@ -86,6 +88,7 @@ def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5,
     """Wait for every query; stop the rest and raise as soon as one fails."""
     started = time.time()
     while True:
+        active = any(q.isActive for q in queries)  # asked first: a query that fails later is seen below or next time
         for q in queries:
             err = q.exception()
             if err is not None:
@@ -93,7 +96,7 @@ def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5,
                     if other.isActive:
                         other.stop()
                 raise RuntimeError(f"streaming query {q.name or q.id} failed") from err
-        if not any(q.isActive for q in queries):
+        if not active:
             return
         if timeout_seconds is not None and time.time() - started > timeout_seconds:
             for q in queries:
@@ -125,6 +128,26 @@ def start_merge(rows: DataFrame, path: str, checkpoint: str, keys: Sequence[str]
     return w.trigger(**trigger).start() if trigger else w.start()
 
 
+def start_append_new(rows: DataFrame, path: str, checkpoint: str, keys: Sequence[str], order: Sequence[str],
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Append the first row of every key that the table at ``path`` does not hold yet.
+
+    Messages arrive in order, so a later micro-batch never holds the first row
+    of a key already written.  Each batch has a folder of its own: one that is
+    run again after a failure replaces what it had written.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = first_per_key(batch, keys, order)
+        if path_exists(spark, path):
+            held = spark.read.schema(f"{batch.schema.toDDL()}, batch long").parquet(path)
+            new = new.join(held.filter(F.col("batch") != batch_id).select(*keys), list(keys), "left_anti")
+        new.select(*batch.columns).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    w = rows.writeStream.outputMode("append").foreachBatch(append).option("checkpointLocation", checkpoint)
+    return w.trigger(**trigger).start() if trigger else w.start()
+
+
 FIRST_MESSAGE = ("broker_time", "partition_no", "msg_offset")
 
 

@@ -12,10 +12,10 @@ import random
 from pyspark.sql import functions as F
 
 from inboxlens.operators.asof import asof_lookup
-from inboxlens.operators.components import connected_components
+from inboxlens.operators.components import connected_components, link_components
 from inboxlens.operators.dedup import first_per_key, latest_per_key
 from inboxlens.operators.merge import merge_rows, upsert_located, upsert_table
-from inboxlens.operators.neighbours import number_in_order, with_neighbours
+from inboxlens.operators.neighbours import with_neighbours
 from inboxlens.session import new_run_dir, shared_root
 from tests.rows import normalise
 
@@ -230,14 +230,11 @@ def _neighbour_rows(seed: int, n: int = 300) -> list[tuple]:
 def test_neighbours_match_brute_force(spark):
     for seed in range(2):
         rows = _neighbour_rows(seed)
-        df = spark.createDataFrame(rows, "key string, pos int, state string").repartition(7)
-        got = with_neighbours(df, ["key"], ["pos"], ["state", "pos"], previous=True, following=True,
-                              rank_in_key=True, max_key_rows=None)
-        windowed = with_neighbours(df, ["key"], ["pos"], ["state", "pos"], previous=True, following=True,
-                                   rank_in_key=True)
-        assert normalise(windowed.collect()) == normalise(got.collect())
-        assert number_in_order(df, ["key"], ["pos"]).agg(F.min("__rank"), F.max("__rank"),
-                                                        F.count_distinct("__rank")).first() == (1, 300, 300)
+        # Five positions fall on each day, so neighbours lie on the same day and on others.
+        df = spark.createDataFrame(rows, "key string, pos int, state string").repartition(7).withColumn(
+            "t", F.when(F.col("pos") > 0, F.timestamp_seconds(F.col("pos") * 17_280)))
+        got = with_neighbours(df, ["key"], "t", ["pos"], ["state", "pos"], previous=True, following=True,
+                              rank_in_key=True).drop("t")
         groups = {}
         for r in sorted(rows, key=lambda r: r[1]):
             groups.setdefault(r[0], []).append(r)
@@ -248,20 +245,13 @@ def test_neighbours_match_brute_force(spark):
                 nxt = members[j + 1] if j + 1 < len(members) else None
                 want.append((*r, prev and prev[2], prev and prev[1], prev is not None,
                              nxt and nxt[2], nxt and nxt[1], nxt is not None, j + 1))
-        assert got.columns == windowed.columns == ["key", "pos", "state", "prev_state", "prev_pos", "has_prev",
-                                                   "next_state", "next_pos", "has_next", "rank_in_key"]
+        assert got.columns == ["key", "pos", "state", "prev_state", "prev_pos", "has_prev",
+                               "next_state", "next_pos", "has_next", "rank_in_key"]
         assert normalise(got.collect()) == normalise(want)
 
 
-def test_neighbours_over_many_range_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.shuffle.partitions", "13")
-    try:
-        df = spark.range(4000).select((F.col("id") % 2).alias("k"), (F.col("id") * 7919 % 4000).alias("t"))
-        got = with_neighbours(df, ["k"], ["t"], ["t"], max_key_rows=None)
-        bad = got.filter(F.col("has_prev") != (F.col("t") > F.lit(1))
-                         | (F.col("has_prev") & (F.col("prev_t") != F.col("t") - 2)))
-        assert got.count() == 4000 and bad.count() == 0
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
+def test_components_of_a_long_chain_and_a_hot_value(spark):
+    chain = spark.range(300).select((F.col("id") * 37 % 300).alias("a"), ((F.col("id") * 37 + 37) % 300).alias("b"))
+    star = spark.range(1000, 3000).select(F.lit(1500).cast("long").alias("a"), F.col("id").alias("b"))
+    found = link_components(chain.union(star), "a", "b").groupBy("component").count().collect()
+    assert {(r[0], r[1]) for r in found} == {(0, 300), (1000, 2000)}
