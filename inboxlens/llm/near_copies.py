@@ -3,7 +3,9 @@
 All n-grams have one global order, rare ones first.  Two sets that are similar
 enough share one of their first n-grams in that order, so only those are
 compared (prefix filter), and only where sizes and places allow the required
-overlap.  Overlaps are then counted exactly by vertical partitioning: the
+overlap.  A bitmap of about a bit per n-gram then proves most of the other
+pairs too different (bitmap filter); it never rules out a similar pair.
+Overlaps are then counted exactly by vertical partitioning: the
 order is cut into ``FRAGMENTS``, the overlap of a pair is counted in each
 fragment on its own, and the counts are summed per pair.
 
@@ -59,6 +61,32 @@ def _set_keys(gram: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return (total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)
 
 
+def bitmaps(gram: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Parities of each set's n-grams by hash, 64 to a number, and where each set's begin.
+
+    A set has the least power of two of such numbers that gives it a bit per
+    n-gram.  Every n-gram that only one of two sets holds changes one bit, so
+    sets differ in at least as many n-grams as their bitmaps do in bits.
+    """
+    n = np.diff(bounds)
+    length = np.left_shift(1, np.ceil(np.log2(np.maximum(n, 64) / 64)).astype(np.int64))
+    starts = np.concatenate([np.zeros(1, np.int64), np.cumsum(length)])
+    at = gram & np.repeat(64 * length - 1, n).astype(np.uint64)
+    out = np.zeros(starts[-1], np.uint64)
+    np.bitwise_xor.at(out, np.repeat(starts[:-1], n) + (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63)))
+    return out.view(np.int64), starts
+
+
+def _bits_apart(a: str, b: str) -> str:
+    """SQL: in how many bits two bitmaps differ, the longer one folded once; 0 if their lengths still differ."""
+    def folded(x: str, other: str) -> str:
+        half = f"shiftright(size({x}), 1)"
+        return (f"if(size({x}) > size({other}), zip_with(slice({x}, 1, {half}), slice({x}, {half} + 1, {half}), (p, q) -> p ^ q), {x})")
+
+    return (f"if(size({a}) <= 2 * size({b}) AND size({b}) <= 2 * size({a}), aggregate(zip_with({folded(a, b)}, {folded(b, a)}, "
+            "(p, q) -> bit_count(p ^ q)), 0, (total, n) -> total + n), 0)")
+
+
 def _counters(docs: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
@@ -82,11 +110,20 @@ def _overlap_allows(percent: int, a: str, b: str, overlap: str) -> str:
 
 def _similar(pairs: DataFrame, docs: DataFrame, members: DataFrame, size: int, percent: int, path: str) -> DataFrame:
     """The pairs ``(a, b)`` of set keys whose sets are similar enough."""
+    spark = pairs.sparkSession
     pairs.write.parquet(f"{path}/pairs")
-    pairs = pairs.sparkSession.read.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
+    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    (keys.join(members, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.any_value("n").alias("n"), F.any_value("bits").alias("bits"))
+     .write.parquet(f"{path}/compared"))
+    compared = spark.read.parquet(f"{path}/compared")
+    side = lambda name: compared.select(F.col("key").alias(name), F.col("n").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
+    (pairs.join(side("a"), "a").join(side("b"), "b")
+     .filter(f"(100 + {percent}) * {_bits_apart('bits_a', 'bits_b')} <= (100 - {percent}) * (n_a + n_b)")
+     .select("a", "b", "n_a", "n_b").write.parquet(f"{path}/close"))
+    pairs = spark.read.parquet(f"{path}/close")
     keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    keys.join(members, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id")).write.parquet(f"{path}/needed")
-    needed = pairs.sparkSession.read.parquet(f"{path}/needed")
+    needed = compared.select("key", "doc_id").join(keys, "key", "left_semi")
     if needed.count() <= BROADCAST_ROWS:  # else all texts are shuffled to find these
         needed = F.broadcast(needed)
 
@@ -103,14 +140,11 @@ def _similar(pairs: DataFrame, docs: DataFrame, members: DataFrame, size: int, p
 
     texts = docs.select("doc_id", "text").join(needed, "doc_id").select("key", "text")
     map_texts(texts, cut, "key long, fragment long, grams array<long>").dropDuplicates(["key", "fragment"]).write.parquet(f"{path}/fragments")
-    parts = pairs.sparkSession.read.parquet(f"{path}/fragments")
-    sizes = members.select("key", "n").distinct()
+    parts = spark.read.parquet(f"{path}/fragments")
     one = parts.select(F.col("key").alias("a"), "fragment", F.col("grams").alias("grams_a"))
     other = parts.select(F.col("key").alias("b"), "fragment", F.col("grams").alias("grams_b"))
     return (pairs.join(one, "a").join(other, ["b", "fragment"])
-            .groupBy("a", "b").agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("overlap"))
-            .join(sizes.select(F.col("key").alias("a"), F.col("n").alias("n_a")), "a")
-            .join(sizes.select(F.col("key").alias("b"), F.col("n").alias("n_b")), "b")
+            .groupBy("a", "b", "n_a", "n_b").agg(F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("overlap"))
             .filter(_overlap_allows(percent, "n_a", "n_b", "overlap")).select("a", "b"))
 
 
@@ -138,13 +172,15 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         first = place < (n - (percent * n + 99) // 100 + 1)[text]
         starts = np.searchsorted(text[first], np.arange(len(n) + 1))
         lists = pa.LargeListArray.from_arrays(starts, gram[order][first].view(np.int64)).cast(pa.list_(pa.int64()))
-        return pa.record_batch([batch.column("doc_id"), pa.array(n), pa.array(_set_keys(gram, bounds)), lists],
-                               ["doc_id", "n", "key", "first"])
+        bits, begin = bitmaps(gram, bounds)
+        bits = pa.LargeListArray.from_arrays(begin, bits).cast(pa.list_(pa.int64()))
+        return pa.record_batch([batch.column("doc_id"), pa.array(n), pa.array(_set_keys(gram, bounds)), lists, bits],
+                               ["doc_id", "n", "key", "first", "bits"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    map_texts(docs, first_grams, f"doc_id {id_type}, n long, key long, first array<long>").write.parquet(f"{path}/sets")
+    map_texts(docs, first_grams, f"doc_id {id_type}, n long, key long, first array<long>, bits array<long>").write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
-    members = sets.filter("n > 0 AND doc_id IS NOT NULL").select("doc_id", "n", "key")
+    members = sets.filter("n > 0 AND doc_id IS NOT NULL").select("doc_id", "n", "key", "bits")
 
     grams = sets.filter("n > 0 AND doc_id IS NOT NULL").select("key", "n", F.posexplode("first").alias("place", "gram"))
     central = F.col("place") * (1 << 40) + F.shiftrightunsigned("key", 24)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from inboxlens.llm.near_copies import near_copies
+import numpy as np
+
+from inboxlens.llm.near_copies import bitmaps, near_copies
 
 
 def brute_force(rows, size, percent):
@@ -22,6 +24,17 @@ def brute_force(rows, size, percent):
     return sorted((rows[i][0], len(s), least[group[i]]) for i, s in enumerate(sets))
 
 
+def test_bitmaps_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    for n in (1, 63, 64, 65, 1000):
+        a = np.unique(rng.integers(0, 2**63, n).astype(np.uint64))
+        for changed in (0, 1, n // 10, n):
+            b = np.unique(np.concatenate([a[changed:], rng.integers(0, 2**63, changed).astype(np.uint64)]))
+            bits, starts = bitmaps(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]))
+            apart = int(np.bitwise_count((bits[:starts[1]] ^ bits[starts[1]:]).view(np.uint64)).sum())
+            assert apart <= len(np.setxor1d(a, b)) and (apart > 0 or not changed or n == 1)
+
+
 def test_matches_all_pairs(spark):
     rng = random.Random(8)
     vocabulary = [f"w{i}" for i in range(3000)] + ["The", "of"] * 300
