@@ -13,7 +13,10 @@ those the source writes into.  A daily merge therefore costs the day's rows
 plus the partitions its keys already live in, not the whole table.  If a
 touched partition would be left empty (every row moved to another
 partition), dynamic overwrite cannot clear it, so the whole table is
-rewritten instead.  This is single-writer and not atomic; a table format
+rewritten instead.  If a run stops while it replaces the whole table, the
+next merge finds the complete merged rows beside a table without its success
+marker and puts them in place first.  This is single-writer and not atomic;
+a table format
 with row-level MERGE (Delta, Iceberg) would replace both steps with one
 commit.
 """
@@ -45,6 +48,11 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
     return pick_per_key(both, keys, order, latest=keep_latest)
 
 
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether the last whole write of a table came to its end."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str],
                  partition_by: str | None = None, order: Sequence[str] | None = None,
                  keep_latest: bool = True) -> DataFrame:
@@ -53,6 +61,9 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequen
     A missing target counts as empty.  Returns the table as read back.
     """
     schema = source.schema
+    whole = path.rstrip("/") + "__merged"
+    if _complete(spark, whole) and not _complete(spark, path):
+        overwrite_table(spark.read.schema(schema).parquet(whole).select(*source.columns), path, partition_by)
     if path_exists(spark, path):
         target = spark.read.schema(schema).parquet(path).select(*source.columns)
         staging = path.rstrip("/") + "__staging"
@@ -60,8 +71,8 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequen
                                                        partition_by, order, keep_latest):
             return spark.read.schema(schema).parquet(path)
         merged = merge_rows(target, source, keys, order, keep_latest)
-        overwrite_table(merged, staging, partition_by)
-        staged = spark.read.schema(schema).parquet(staging).select(*source.columns)
+        overwrite_table(merged, whole, partition_by)
+        staged = spark.read.schema(schema).parquet(whole).select(*source.columns)
         overwrite_table(staged, path, partition_by)
     else:
         first = source if order is None else pick_per_key(source, keys, order, latest=keep_latest)

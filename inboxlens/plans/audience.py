@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from inboxlens.functions.columns import normalise_address, normalise_label
 from inboxlens.operators.components import connected_components
+from inboxlens.operators.neighbours import with_neighbours
 from inboxlens.plans.gold import engagement_rows
 from inboxlens.plans.silver import INTERACTION_FIELDS, clean_forms, subscriber_rows, unique_interactions
 from inboxlens.session import DEFAULT_AS_OF, DEFAULT_DAY, prepare
@@ -51,6 +52,23 @@ def dormant_rows(subscribers: DataFrame, interactions: DataFrame, as_of: dt.date
             .select("subscriber_id", "account_id", "days_since_last_event"))
 
 
+def reactivations(subscribers: DataFrame, interactions: DataFrame, as_of: dt.datetime, days: int = 30) -> DataFrame:
+    """Interactions that end a pause of at least ``days`` days, per subscriber of the address.
+
+    Pauses are found once per address; subscribers that share it share them.
+    An address's first interaction ends no pause.
+    """
+    events = unique_interactions(interactions, INTERACTION_FIELDS).filter(
+        F.col("recipient_email").isNotNull() & F.col("interaction_time").isNotNull())
+    gap = F.date_diff(F.to_date("interaction_time"), F.to_date("prev_interaction_time"))
+    returned = (with_neighbours(events, ["recipient_email"], "interaction_time", ["interaction_id"], ["interaction_time"])
+                .withColumn("gap_days", gap).filter(F.col("gap_days") >= days))
+    base = subscriber_rows(subscribers, as_of.date(), as_of).select("subscriber_id", "account_id", "email")
+    return base.join(returned, base["email"] == returned["recipient_email"]).select(
+        "subscriber_id", "account_id", "interaction_id", "interaction_type", "send_id",
+        F.col("interaction_time").alias("returned_at"), "gap_days")
+
+
 def identity_clusters(subscribers: DataFrame) -> DataFrame:
     """Subscribers linked through shared normalised addresses, transitively."""
     nodes = subscribers.filter(F.col("subscriber_id").isNotNull()).select("subscriber_id").distinct()
@@ -96,6 +114,13 @@ def dormant_subscribers(spark: SparkSession, tables_dir: str, as_of: dt.datetime
     return dormant_rows(f.subscribers, f.interactions, as_of)
 
 
+def subscriber_reactivation(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Subscribers who came back after 30 days or more, with the campaign that won them back."""
+    prepare(spark)
+    f = Feeds(spark, tables_dir)
+    return reactivations(f.subscribers, f.interactions, as_of)
+
+
 def subscriber_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscriber records grouped into people through shared addresses."""
     prepare(spark)

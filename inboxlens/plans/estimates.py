@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inboxlens.functions.columns import normalise_address
-from inboxlens.plans.silver import INTERACTION_FIELDS, add_response_delay, interactions_accounts, latest_sends, unique_interactions
+from inboxlens.plans.silver import INTERACTION_FIELDS, delay_since, latest_sends, unique_interactions
 from inboxlens.session import prepare
 from inboxlens.sources.tables import Feeds
 
@@ -44,8 +44,10 @@ def distinct_recipients(interactions: DataFrame) -> DataFrame:
 
 
 def delay_quantiles(interactions: DataFrame, sends: DataFrame) -> DataFrame:
-    attributed = interactions_accounts(interactions, sends)
-    delays = add_response_delay(attributed, latest_sends(sends))
+    # One join brings both the account and the send time of each interaction.
+    sent = latest_sends(sends, columns=["account_id", "event_time"])
+    delays = (unique_interactions(interactions, INTERACTION_FIELDS).join(sent, "send_id")
+              .withColumn("response_delay_sec", delay_since("event_time", "interaction_time")))
     vals = delays.filter(F.col("account_id").isNotNull() & F.col("response_delay_sec").isNotNull())
     q = F.percentile_approx("response_delay_sec", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (vals.groupBy("account_id")

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.functions.columns import (
@@ -193,6 +193,11 @@ def latest_server_status(servers: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 # ---------------------------------------------------------------- enrichments
 
+def delay_since(sent: str, responded: str) -> Column:
+    """Whole seconds from one time to another; NULL if either is NULL or the second comes first."""
+    return F.when(F.col(responded) >= F.col(sent), whole_seconds_between(sent, responded).cast("int"))
+
+
 def add_response_delay(interactions: DataFrame, sends: DataFrame,
                        time_col: str = "interaction_time") -> DataFrame:
     """Adds ``response_delay_sec``: whole seconds from the send to the interaction.
@@ -201,10 +206,8 @@ def add_response_delay(interactions: DataFrame, sends: DataFrame,
     precedes the send.  ``sends`` must be unique by send_id.
     """
     s = sends.select("send_id", F.col("event_time").alias("__send_time"))
-    delay = whole_seconds_between("__send_time", time_col)
     return (interactions.join(s, "send_id", "left")
-                        .withColumn("response_delay_sec",
-                                    F.when(F.col(time_col) >= F.col("__send_time"), delay.cast("int")))
+                        .withColumn("response_delay_sec", delay_since("__send_time", time_col))
                         .drop("__send_time"))
 
 

@@ -17,7 +17,7 @@ from inboxlens.operators.neighbours import with_neighbours
 from inboxlens.plans.gold import account_rows, engagement_rows, recommendation_rows
 from inboxlens.plans.silver import (
     INTERACTION_FIELDS,
-    add_response_delay, campaigns, latest_sends, latest_server_status, server_at_send,
+    campaigns, delay_since, latest_sends, latest_server_status, server_at_send,
     subscriber_rows, unique_interactions,
 )
 from inboxlens.session import DEFAULT_AS_OF, prepare
@@ -79,11 +79,12 @@ def interaction_fact(interactions: DataFrame, sends: DataFrame, subscribers: Dat
     account, else the least subscriber overall; both lookups are unique per
     key, so the interaction grain is kept.
     """
-    sends_latest = latest_sends(sends)
+    # One join brings both the account and the send time, so a mass send's rows move once.
+    sent = latest_sends(sends, columns=["account_id", "event_time"]).select(
+        "send_id", F.col("account_id").alias("__acct"), F.col("event_time").alias("__sent"))
     ints = unique_interactions(interactions, INTERACTION_FIELDS).select(
         "interaction_id", "send_id", "recipient_email", "interaction_type", "interaction_time")
-    ints = add_response_delay(ints, sends_latest).join(
-        sends_latest.select("send_id", F.col("account_id").alias("__acct")), "send_id", "left")
+    ints = ints.join(sent, "send_id", "left").withColumn("response_delay_sec", delay_since("__sent", "interaction_time"))
     base = subscriber_rows(subscribers, as_of.date(), as_of).filter(F.col("email").isNotNull())
     by_account = base.groupBy("email", "account_id").agg(F.min("subscriber_id").alias("__in_acct"))
     overall = base.groupBy("email").agg(F.min("subscriber_id").alias("__any"))

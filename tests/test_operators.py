@@ -7,10 +7,13 @@ one hot key holding a third of the rows.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from inboxlens.operators import merge
 from inboxlens.operators.asof import asof_lookup
 from inboxlens.operators.components import connected_components, link_components
 from inboxlens.operators.dedup import first_per_key, latest_per_key
@@ -100,6 +103,26 @@ def test_upsert_twice_equals_upsert_once(spark):
     assert once == twice == normalise([("a", 1), ("b", 3), ("c", 5)])
 
 
+def test_upsert_after_a_crash_loses_no_row(spark, monkeypatch):
+    path = new_run_dir(spark, "crashed-upsert")
+    rows = lambda *r: spark.createDataFrame(r, "k string, v int")
+    upsert_table(spark, rows(("a", 1), ("b", 2)), path, ["k"])
+    write = merge.overwrite_table
+
+    def stop_after_removing(df, target, partition_by=None):
+        if target == path:
+            os.rename(path.removeprefix("file:"), path.removeprefix("file:") + "-removed")
+            raise OSError("stopped")
+        write(df, target, partition_by)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(merge, "overwrite_table", stop_after_removing)
+        with pytest.raises(OSError):
+            upsert_table(spark, rows(("b", 3)), path, ["k"])
+    found = upsert_table(spark, rows(("c", 4)), path, ["k"])
+    assert normalise(found.collect()) == normalise([("a", 1), ("b", 3), ("c", 4)])
+
+
 def _expected_asof(events, reference):
     out = []
     for eid, key, t in events:
