@@ -268,3 +268,35 @@ def campaign_subject_length_effect(spark: SparkSession, tables_dir: str) -> Data
     prepare(spark)
     f = Feeds(spark, tables_dir)
     return subject_length_rows(f.sends, f.interactions, f.accounts)
+
+
+def link_rows(links: DataFrame, clicked: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Per link: the campaigns that carry it, their interactions, and its clicks and clickers.
+
+    Clicks are counted per link, campaign and person before they meet the
+    campaigns that carry the link, so a mass send's clicks are few rows there.
+    """
+    unique = unique_interactions(interactions, INTERACTION_FIELDS).filter(F.col("send_id").isNotNull())
+    carried = links.select("link_id", "send_id").distinct()
+    reach = (carried.join(unique.groupBy("send_id").agg(F.count(F.lit(1)).alias("n")), "send_id", "left")
+             .groupBy("link_id")
+             .agg(F.count(F.lit(1)).alias("campaigns"), F.coalesce(F.sum("n"), F.lit(0)).alias("interactions")))
+    person = F.lower(F.trim("recipient_email"))
+    clicks = (unique.filter(F.col("interaction_type") == F.lit("click")).join(clicked, "interaction_id")
+              .groupBy("link_id", "send_id", F.when(person != F.lit(""), person).alias("person"))
+              .agg(F.count(F.lit(1)).alias("n"))
+              .join(carried, ["link_id", "send_id"], "left_semi")
+              .groupBy("link_id", "person").agg(F.sum("n").alias("n"))
+              .groupBy("link_id").agg(F.sum("n").alias("clicks"), F.count("person").alias("clickers")))
+    return (links.groupBy("link_id").agg(F.min("link_url").alias("link_url"))
+            .join(reach, "link_id").join(clicks, "link_id", "left")
+            .select("link_id", "link_url", "campaigns", "interactions",
+                    F.coalesce("clicks", F.lit(0)).alias("clicks"), F.coalesce("clickers", F.lit(0)).alias("clickers"),
+                    F.when(F.col("interactions") > 0, F.coalesce("clicks", F.lit(0)) / F.col("interactions")).alias("click_rate")))
+
+
+def link_click_through(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click-through of each link over all campaigns that carry it, to see which destinations draw readers."""
+    prepare(spark)
+    f = Feeds(spark, tables_dir)
+    return link_rows(f.campaign_links, f.click_link, f.interactions)

@@ -76,6 +76,8 @@ ACCOUNTS = _schema(
 PROFILE_ACCOUNT = _schema(("profile_id", S), ("account_id", S))
 LANDING_SEND = _schema(("landing_id", S), ("send_id", S))
 SEND_SERVER = _schema(("send_id", S), ("server_id", S))
+CAMPAIGN_LINKS = _schema(("send_id", S), ("position", I), ("link_id", S), ("link_url", S))
+CLICK_LINK = _schema(("interaction_id", S), ("link_id", S))
 
 # Feed name -> (schema as stored in the feed files, day-partition column).
 FEEDS = {
@@ -90,6 +92,8 @@ FEEDS = {
     "profile_account": (PROFILE_ACCOUNT, None),
     "landing_send": (LANDING_SEND, None),
     "send_server": (SEND_SERVER, None),
+    "campaign_links": (CAMPAIGN_LINKS, None),
+    "click_link": (CLICK_LINK, None),
 }
 
 # Bronze tables written by the CSV loader: name -> (schema, day column).

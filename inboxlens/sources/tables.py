@@ -84,6 +84,14 @@ class Feeds:
     def send_server(self) -> DataFrame:
         return self._read("send_server")
 
+    @cached_property
+    def campaign_links(self) -> DataFrame:
+        return self._read("campaign_links")
+
+    @cached_property
+    def click_link(self) -> DataFrame:
+        return self._read("click_link")
+
 
 def stream_feed(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
     """One feed as a stream, whether its table is a single file or a folder of part files."""
