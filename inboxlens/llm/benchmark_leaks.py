@@ -1,8 +1,9 @@
 """Benchmark decontamination: training documents that hold a test item.
 
-The rarest word n-grams of each test item serve as seeds.  Where a document
-has a seed, the words around it are aligned with the item after Smith and
-Waterman, so that edited copies are found as well.  Test items are compared
+All word n-grams of each test item serve as seeds, since an edit can leave any
+of them intact.  Where a document has a seed, and enough of the item's words
+around it, these are aligned with the item after Smith and Waterman, so that
+edited copies are found as well.  Test items are compared
 with all documents in blocks of bounded size, each of which every task holds
 in memory; the documents are never shuffled.
 """
@@ -72,32 +73,6 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> float:
     return best / len(item)
 
 
-def _counted(docs: DataFrame, items: Items) -> np.ndarray:
-    """How often each n-gram of the items occurs in all documents."""
-    known = np.unique(items.gram)
-
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        gram, _ = _grams(words(batch.column("text"), SIGNS))
-        at = np.searchsorted(known, gram).clip(max=len(known) - 1)
-        found, n = np.unique(at[known[at] == gram], return_counts=True)
-        return pa.record_batch({"gram": found, "n": n})
-
-    rows = map_texts(docs, count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect()
-    total = np.zeros(len(known), np.int64)
-    for r in rows:
-        total[r.gram] = r.n
-    return total[np.searchsorted(known, items.gram)]
-
-
-def rare_seeds(items: Items, counts: np.ndarray) -> Items:
-    """The rarer half of each item's n-grams, and at least ten of them."""
-    order = np.lexsort((items.gram, counts, items.item))
-    rank = np.arange(len(order)) - np.searchsorted(items.item[order], items.item[order])
-    size = np.bincount(items.item, minlength=len(items.ids))[items.item[order]]
-    keep = np.sort(order[rank < np.maximum(10, (size + 1) // 2)])
-    return Items(items.ids, items.words, items.gram[keep], items.item[keep], items.place[keep])
-
-
 def _leaks(docs: DataFrame, items: Items, similarity: float, schema: str) -> DataFrame:
     def align(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = words(batch.column("text"), SIGNS)
@@ -115,7 +90,10 @@ def _leaks(docs: DataFrame, items: Items, similarity: float, schema: str) -> Dat
                     continue
                 seen.add(near)
                 low, high = max(bounds[text], start - size // 2), min(bounds[text + 1], start + size + size // 2)
-                score = alignment(items.words[item], found.hash[low:high])
+                passage = found.hash[low:high]
+                if np.isin(items.words[item], passage).mean() < similarity:
+                    continue  # no alignment scores more than the words that both have
+                score = alignment(items.words[item], passage)
                 best[text, item] = max(score, best.get((text, item), 0))
         hits = [(t, i, s) for (t, i), s in sorted(best.items()) if s >= similarity]
         return pa.record_batch([batch.column("doc_id").take(pa.array([t for t, _, _ in hits], pa.int64())),
@@ -131,8 +109,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     ``docs`` needs ``doc_id, text``, ``benchmark`` needs ``item_id, text``.
     Returns a row ``doc_id, item_id, similarity`` per document and item whose
     alignment reaches ``similarity`` of a perfect one; documents without a
-    leak have no row.  Words are compared without case and punctuation.  An item
-    of fewer than five words is found only where it is the whole document.
+    leak have no row.  Words are compared without case and punctuation.  An edited
+    copy is found if five words in a row are left as they were; an item of fewer
+    than five words only where it is the whole document.
     NULL and empty texts hold nothing and are held by nothing.  Rows with a NULL
     id are judged like others; repeated rows give one row each.
     """
@@ -151,7 +130,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
                                       f"item long, item_id {item_type.dataType.simpleString()}")
         schema = f"doc_id {id_type}, item long, similarity double"
         if len(read.gram):
-            found = _leaks(docs, rare_seeds(read, _counted(docs, read)), similarity, schema)
+            found = _leaks(docs, read, similarity, schema)
         else:
             found = spark.createDataFrame([], schema)
         found = found.join(F.broadcast(names), "item").select("doc_id", "item_id", "similarity")

@@ -47,6 +47,16 @@ def test_finds_whole_and_edited_items(spark):
         assert len(found) == len(planted)
 
 
+def test_finds_the_only_copy_with_every_eighth_word_changed(spark):
+    rng = random.Random(5)
+    items = [sentence(rng, n) for n in (20, 38, 59, 100)]
+    copies = [["zz" + w if k % 8 == 7 else w for k, w in enumerate(item)] for item in items]
+    docs = spark.createDataFrame([(i, " ".join(sentence(rng, 50) + copy + sentence(rng, 50))) for i, copy in enumerate(copies)],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_leaks(docs, bench).collect()) == [(i, i) for i in range(4)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     bench = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
