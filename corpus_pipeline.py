@@ -26,6 +26,9 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no language: NULL, empty, and without a single letter."""
+    lettered = F.col("text").rlike(r"\p{L}")
+    if docs.filter(lettered & F.col("lang").isNotNull()).isEmpty():
+        return docs.filter(lettered)  # no labels to learn languages from
     found = identify_languages(docs, F.lit(True)).filter(F.col("lang_pred") != UNKNOWN)
     return _only(docs, found.select(F.col("doc_id").alias("kept_id")))
 

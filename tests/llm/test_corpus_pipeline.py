@@ -38,6 +38,14 @@ def test_stages_on_made_up_documents(spark):
     assert kept[4] <= kept[3] and docs.filter("taken > 3 * size").count() == 0
 
 
+def test_documents_without_language_labels_are_kept(spark):
+    docs = spark.createDataFrame([(1, "plain words", None), (2, "é", None), (3, "12 34", None), (4, "", None), (5, None, None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_run_on_test_tables(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assert 0 < corpus_pipeline.run(spark, tables).count() <= 200
