@@ -3,7 +3,7 @@
 Operators on word sequences need every word of every document.  Here one
 Arrow batch of texts is cut into words with numpy over its bytes, with no
 Python object per word.  A word is a maximal run of characters other than
-space and the control characters 9 to 13; A to Z count as a to z.
+space and the control characters 9 to 13; A to Z count as a to z unless told otherwise.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C13  # odd, so that its powers have inverses modulo 2**64
+INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -114,11 +115,11 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iter
         at = to
 
 
-def words(texts: pa.Array, breaks: np.ndarray = SPACE) -> Words:
+def words(texts: pa.Array, breaks: np.ndarray = SPACE, fold_case: bool = True) -> Words:
     """All words of the texts, in order; ``breaks`` tells for each byte whether it ends a word."""
     data, offsets = text_bytes(texts)
     n = len(data)
-    data = LOWER[data]
+    data = LOWER[data] if fold_case else data
     inside = np.zeros(n + 2, dtype=bool)
     inside[1:-1] = ~breaks[data]
     first = inside[1:-1] & ~inside[:-2]
@@ -130,6 +131,5 @@ def words(texts: pa.Array, breaks: np.ndarray = SPACE) -> Words:
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(BYTE_VALUE[data] * powers(n), out=sums[1:])
-    inverse = pow(_BASE, -1, 1 << 64)
-    hashes = mix((sums[end] - sums[start]) * powers(n + 1, inverse)[start])
+    hashes = mix((sums[end] - sums[start]) * powers(n + 1, INVERSE)[start])
     return Words(data, offsets, start, end, np.searchsorted(offsets, start, "right") - 1, hashes)
