@@ -9,6 +9,8 @@ each group of three letters occurs (hashed to ``FEATURES`` columns).
 from __future__ import annotations
 
 import math
+import pickle
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -20,7 +22,7 @@ from inboxlens.llm.tables import read_documents
 from inboxlens.llm.words import LOWER, SIGNS, map_texts, mix, text_bytes
 
 FEATURES = 2048
-# Labelled documents to learn from, evenly from all languages: about 8 kB each in the driver.
+# Labelled documents to learn from, evenly from all languages: about 8 kB each in the task that fits.
 TRAINING_DOCUMENTS = 4000
 UNKNOWN = "und"
 # Languages of one family by ISO 639-1 code; any other language is a family of its own.
@@ -120,8 +122,15 @@ def fit_languages(labelled: DataFrame, training_documents: int = TRAINING_DOCUME
         rows = [r.tobytes() for r in letter_groups(batch.column("text"))]
         return pa.record_batch({"lang": batch.column("lang"), "x": pa.array(rows, pa.binary())})
 
-    rows = map_texts(drawn.select("text", "lang"), features, "lang string, x binary").orderBy("lang", "x").collect()
-    return LanguageModel(np.stack([np.frombuffer(r.x, np.float32) for r in rows]), [r.lang for r in rows])
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema({"lang": pa.string(), "x": pa.binary()}))
+        x = np.frombuffer(b"".join(rows["x"].to_pylist()), np.float32).reshape(len(rows), FEATURES)
+        yield pa.record_batch({"model": pa.array([pickle.dumps(LanguageModel(x, rows["lang"].to_pylist()))], pa.binary())})
+
+    # The sample is bounded, so one task can hold it; only the weights come to the driver.
+    rows = map_texts(drawn.select("text", "lang"), features, "lang string, x binary")
+    fitted = rows.repartition(1).sortWithinPartitions("lang", "x").mapInArrow(fit, "model binary")
+    return pickle.loads(fitted.first().model)
 
 
 def identify_languages(docs: DataFrame, training: Column, training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
