@@ -20,8 +20,8 @@ from inboxlens.functions.columns import (
 )
 from inboxlens.plans.silver import (
     INTERACTION_FIELDS,
-    campaigns, forms_accounts, interactions_accounts, latest_server_status, servers_accounts,
-    subscriber_rows, unique_interactions,
+    campaigns, forms_accounts, interactions_accounts, latest_sends, latest_server_status, servers_accounts,
+    subscriber_rows, unique_forms, unique_interactions, with_account,
 )
 from inboxlens.session import DEFAULT_AS_OF, prepare
 from inboxlens.sources.tables import Feeds
@@ -47,13 +47,16 @@ def send_rates(interactions: DataFrame) -> DataFrame:
 
 
 def campaign_insight_rows(sends: DataFrame, interactions: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Per campaign: A1 rates and subject length; content columns as placeholders."""
-    camp = campaigns(sends)
-    rates = send_rates(unique_interactions(interactions, INTERACTION_FIELDS))
-    return camp.join(rates, "send_id", "left").select(
-        "send_id", "account_id",
-        F.col("message_subject").alias("subject"),
-        text_length("message_subject").cast("int").alias("subject_length"),
+    """Per campaign: interaction rates and subject length, from sends and interactions as they landed."""
+    camp = campaigns(sends).withColumnRenamed("message_subject", "subject")
+    return insight_rows(camp, unique_interactions(interactions, INTERACTION_FIELDS), as_of)
+
+
+def insight_rows(camp: DataFrame, interactions: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The campaign mart from deduplicated campaigns and interactions; content columns as placeholders."""
+    return camp.join(send_rates(interactions), "send_id", "left").select(
+        "send_id", "account_id", "subject",
+        text_length("subject").cast("int").alias("subject_length"),
         F.lit(None).cast("int").alias("body_length"),
         F.lit(None).cast("string").alias("template_name"),
         F.lit(None).cast("int").alias("element_count"),
@@ -125,9 +128,15 @@ def recipient_rates(interactions: DataFrame) -> DataFrame:
 def engagement_rows(subscribers: DataFrame, interactions: DataFrame, as_of: dt.datetime,
                     keep_status: bool = False) -> DataFrame:
     """Per subscriber of the base through the day of ``as_of``: engagement."""
-    base = subscriber_rows(subscribers, as_of.date(), as_of).select(
-        "subscriber_id", "account_id", "email", "subscription_status")
-    rates = recipient_rates(unique_interactions(interactions, INTERACTION_FIELDS))
+    return engagement_of(subscriber_rows(subscribers, as_of.date(), as_of),
+                         unique_interactions(interactions, INTERACTION_FIELDS), as_of, keep_status)
+
+
+def engagement_of(base: DataFrame, interactions: DataFrame, as_of: dt.datetime,
+                  keep_status: bool = False) -> DataFrame:
+    """The engagement mart from the subscriber base and deduplicated interactions."""
+    base = base.select("subscriber_id", "account_id", "email", "subscription_status")
+    rates = recipient_rates(interactions)
     joined = base.join(rates, base["email"] == rates["recipient_email"], "left")
     cols = [
         "subscriber_id", "account_id", "total_interactions", "open_rate", "click_rate",
@@ -192,14 +201,24 @@ def conversion_by_account(attributed_interactions: DataFrame, attributed_forms:
 
 
 def account_rows(f: Feeds, as_of: dt.datetime, with_conversion: bool = False) -> DataFrame:
-    """Per sending account (NULL included): campaigns, rates, forms, server score."""
-    camp = campaigns(f.sends)
-    ints = interactions_accounts(f.interactions, f.sends)
-    forms = forms_accounts(f.forms, f.landing_send, f.sends)
-    servers = servers_accounts(f.servers, f.profile_account, as_of)
-    base = camp.groupBy("account_id").agg(F.count_distinct("send_id").alias("total_campaigns_sent"))
-    i_agg = (ints.filter(F.col("account_id").isNotNull()).groupBy("account_id")
-             .agg(F.count(F.lit(1)).alias("total_interactions"),
+    """The account mart from the feeds; sends and interactions are deduplicated once."""
+    sends = latest_sends(f.sends, columns=["account_id", "event_time"])
+    return account_marks(sends.filter(F.col("event_time").isNotNull()),
+                         with_account(unique_interactions(f.interactions, INTERACTION_FIELDS), sends),
+                         with_account(unique_forms(f.forms, ["landing_id"]).join(f.landing_send, "landing_id", "left"), sends),
+                         servers_accounts(f.servers, f.profile_account, as_of), as_of, with_conversion)
+
+
+def account_marks(camp: DataFrame, interactions: DataFrame, forms: DataFrame, servers: DataFrame,
+                  as_of: dt.datetime, with_conversion: bool = False) -> DataFrame:
+    """Per sending account (NULL included): campaigns, rates, forms, server score.
+
+    ``camp`` holds one row per campaign; interactions, forms and servers carry
+    the account they are attributed to.
+    """
+    base = camp.groupBy("account_id").agg(F.count(F.lit(1)).alias("total_campaigns_sent"))
+    i_agg = (interactions.filter(F.col("account_id").isNotNull()).groupBy("account_id")
+             .agg(F.count(F.lit(1)).alias("total_interactions"), type_count("click").alias("clicks"),
                   share("open").alias("open_rate"), share("spam").alias("spam_rate")))
     f_agg = (forms.filter(F.col("account_id").isNotNull()).groupBy("account_id")
              .agg(F.count(F.lit(1)).alias("total_form_submissions")))
@@ -207,12 +226,9 @@ def account_rows(f: Feeds, as_of: dt.datetime, with_conversion: bool = False) ->
              .agg(F.avg("current_score").alias("avg_server_score")))
     out = base.join(i_agg, "account_id", "left").join(f_agg, "account_id", "left") \
               .join(s_agg, "account_id", "left")
+    rate = F.lit(None).cast("double")
     if with_conversion:
-        conv = conversion_by_account(ints, forms).select("account_id", "landing_conversion_rate")
-        out = out.join(conv, "account_id", "left")
-        rate = F.col("landing_conversion_rate")
-    else:
-        rate = F.lit(None).cast("double")
+        rate = F.when(F.col("clicks") > 0, F.coalesce("total_form_submissions", F.lit(0)) / F.col("clicks"))
     spam = F.col("spam_rate")
     return out.select(
         "account_id", "total_campaigns_sent", "total_interactions", "open_rate", "spam_rate",

@@ -1,9 +1,8 @@
-"""Jobs that write tables: bronze load, daily silver upserts, the gold
-refresh and the star schema.
+"""Jobs that write tables: bronze load, daily silver upserts and the star schema.
 
 Tables live under a warehouse root as ``<root>/<layer>/<table>`` Parquet
 folders.  Silver tables are keyed state merged by id (``upsert_table``);
-gold marts and dimensions are replaced whole; daily fact snapshots replace
+dimensions are replaced whole; daily fact snapshots replace
 only the partition of their evaluation date.  Row counts come from the
 written tables (Parquet footers), not from a second pass over the inputs.
 """
@@ -21,9 +20,6 @@ from inboxlens.functions.columns import (
 )
 from inboxlens.operators.dedup import latest_per_key
 from inboxlens.operators.merge import upsert_located, upsert_table
-from inboxlens.plans.gold import (
-    account_rows, campaign_insight_rows, churn_rows, engagement_rows, recommendation_rows,
-)
 from inboxlens.plans.silver import (
     campaign_rows, clean_forms, interaction_rows, latest_server_status, subscriber_rows,
 )
@@ -240,27 +236,6 @@ def campaigns_before(sends: DataFrame, day: dt.date, as_of: dt.datetime) -> Data
                           ["send_id"], ["event_date"]).select(*per_day.columns, "event_date")
 
 
-# ---------------------------------------------------------------- gold
-
-MARTS = ("campaign_content_insights", "subscriber_engagement_score",
-         "subscriber_churn_risk_prediction", "server_profile_recommendation", "account_score_summary")
-
-
-def run_gold(spark: SparkSession, f: Feeds, root: str, as_of: dt.datetime) -> DataFrame:
-    """Rebuild the five marts whole; churn reads the engagement mart just written."""
-    prepare(spark)
-    def path(name: str) -> str:
-        return table_path(root, "gold", name)
-
-    overwrite_table(campaign_insight_rows(f.sends, f.interactions, as_of), path(MARTS[0]))
-    overwrite_table(engagement_rows(f.subscribers, f.interactions, as_of), path(MARTS[1]))
-    overwrite_table(churn_rows(spark.read.parquet(path(MARTS[1]))), path(MARTS[2]))
-    overwrite_table(recommendation_rows(latest_server_status(f.servers, as_of), as_of), path(MARTS[3]))
-    overwrite_table(account_rows(f, as_of), path(MARTS[4]))
-    return _report(spark, [(m, _count(spark, path(m))) for m in MARTS],
-                   "mart_name string, row_count bigint")
-
-
 # ---------------------------------------------------------------- star
 
 def write_snapshot(df: DataFrame, path: str, as_of: dt.datetime) -> DataFrame:
@@ -334,12 +309,6 @@ def upsert_campaign_base(spark: SparkSession, tables_dir: str, day: dt.date = DE
                       "data_quality_score")
 
 
-def gold_refresh(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Rebuild the five gold marts into a fresh warehouse and report their rows."""
-    prepare(spark)
-    return run_gold(spark, Feeds(spark, tables_dir), new_run_dir(spark, "gold_refresh"), as_of)
-
-
 def star_schema_build(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Build the reporting star into a fresh warehouse and report rows per table."""
     prepare(spark)

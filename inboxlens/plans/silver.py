@@ -74,6 +74,11 @@ def campaign_rows(sends: DataFrame, as_of: dt.datetime, day: dt.date | None = No
     else:
         dated = sends.filter(F.col("event_time").isNotNull()).withColumn("__day", F.to_date("event_time"))
         picked = latest_per_key(dated, ["send_id", "__day"], ["ingestion_time"]).drop("__day")
+    return campaign_columns(picked, as_of)
+
+
+def campaign_columns(picked: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Silver columns, quality flags and score of picked send versions."""
     q = quality_columns(send_rules())
     return picked.select(
         "send_id", "account_id", "sender_email",
@@ -102,6 +107,11 @@ def interaction_rows(interactions: DataFrame, as_of: dt.datetime,
         picked = latest_per_key(dated, ["interaction_id", "__day"], ["ingestion_time"]).drop("__day")
     else:
         picked = unique_interactions(interactions)
+    return interaction_columns(picked, as_of)
+
+
+def interaction_columns(picked: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Silver columns, quality flags and score of picked interaction versions."""
     q = quality_columns(interaction_rules())
     return picked.select(
         "interaction_id", "send_id", "recipient_email", "interaction_type",
@@ -246,12 +256,13 @@ def server_at_send(campaign_rows_: DataFrame, send_server: DataFrame, servers: D
 
 def interactions_accounts(interactions: DataFrame, sends: DataFrame) -> DataFrame:
     """Deduplicated interactions with the account of their send."""
-    acct = latest_sends(sends, columns=["account_id"])
-    return (unique_interactions(interactions, columns=["send_id", "recipient_email",
-                                                        "interaction_type", "interaction_time"])
-            .select("interaction_id", "send_id", "interaction_type", "recipient_email",
-                    "interaction_time")
-            .join(acct, "send_id", "left"))
+    return with_account(unique_interactions(interactions, INTERACTION_FIELDS),
+                        latest_sends(sends, columns=["account_id"]))
+
+
+def with_account(rows: DataFrame, sends: DataFrame) -> DataFrame:
+    """``rows`` with the account of their send; ``sends`` must be unique by send_id."""
+    return rows.join(sends.select("send_id", "account_id"), "send_id", "left")
 
 
 def forms_accounts(forms: DataFrame, landing_send: DataFrame, sends: DataFrame) -> DataFrame:

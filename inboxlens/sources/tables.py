@@ -109,10 +109,6 @@ def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
-def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, layer, name))
-
-
 def append_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Append rows by column name; not idempotent, exactly like an insert."""
     writer = df.write.mode("append")

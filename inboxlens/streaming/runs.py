@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.sources.schemas import BRONZE_INTERACTIONS, SEND_MESSAGES
-from inboxlens.sources.tables import stream_feed
+from inboxlens.sources.tables import Feeds, path_exists, stream_feed
 from inboxlens.session import new_run_dir, prepare
+from inboxlens.plans.silver import latest_sends
 from inboxlens.streaming import sends as S
+from inboxlens.streaming.alerts import start_spam_alerts
 from inboxlens.streaming.interactions import start_hourly_counts
 
 ONCE = {"availableNow": True}
@@ -102,3 +104,16 @@ def stream_hourly_interaction_counts(spark: SparkSession, tables_dir: str) -> Da
     q = start_hourly_counts(src, f"{run}/interactions", f"{run}/counts", f"{run}/checkpoint", trigger=ONCE)
     S.await_all([q])
     return spark.read.parquet(f"{run}/counts")
+
+
+def stream_spam_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per campaign at the time of its fifth spam report, with the campaign's account."""
+    prepare(spark)
+    run = new_run_dir(spark, "stream_spam_alerts")
+    source = stream_feed(spark, tables_dir, "email_interactions", BRONZE_INTERACTIONS)
+    S.await_all([start_spam_alerts(source, f"{run}/alerts", f"{run}/checkpoint", trigger=ONCE)])
+    schema = "send_id string, alert_time timestamp"
+    alerts = (spark.read.schema(schema).parquet(f"{run}/alerts") if path_exists(spark, f"{run}/alerts")
+              else spark.createDataFrame([], schema))
+    accounts = latest_sends(Feeds(spark, tables_dir).sends, columns=["account_id"])
+    return alerts.join(accounts, "send_id", "left").select("send_id", "account_id", "alert_time")

@@ -9,7 +9,8 @@ import pytest
 from inboxlens.plans.expected import statement, stated_queries
 from tests.rows import differences, duckdb_rows, same_rows
 
-PLAN_MODULES = ["silver", "gold", "star", "jobs", "reports", "audience", "delivery", "estimates", "messaging"]
+PLAN_MODULES = ["silver", "gold", "star", "jobs", "reports", "audience", "delivery", "estimates", "messaging",
+                "arrivals", "attribution", "cohorts", "integrity", "retention"]
 
 
 def query_function(name: str):
