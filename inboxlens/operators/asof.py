@@ -1,63 +1,44 @@
 """As-of lookup: for each event, the latest reference row at or before it.
 
-Spark has no as-of join, and the obvious rewrite (union both sides and
-carry the last reference row forward in a window per key) sorts all events
-of one key in one task, which fails when a key holds a large share of the
-events.  Instead the reference rows become validity intervals
-``[valid_from, valid_to)``; closed intervals are exploded into the UTC days
-they touch and equi-joined on ``(key, day)`` with a range filter, and the
-open interval after each key's last reference row is equi-joined on the key
-alone.  Every event matches at most one interval, so no pairs multiply, and
-a hot key is spread over its days (and split further by adaptive skew-join
-handling).  The end of each reference row's interval is the time of the
-key's next row, found by position in one global sort rather than a window
-per key, so a key with very many reference rows is split over tasks too.
+Events and reference rows of one key and day are put in order of time, and the
+latest reference row so far is carried along.  An event without one on its own
+day takes the last row of the latest earlier day, found in a summary with one
+row per key and day.  The work grows with events plus reference rows, never
+with their product, and a busy key is spread over its days.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inboxlens.operators.dedup import latest_per_key
-from inboxlens.operators.neighbours import with_neighbours
 
-
-def asof_lookup(events: DataFrame, event_id: str, event_key: str, event_time: str,
-                reference: DataFrame, ref_key: str, ref_time: str,
-                ref_order: Sequence[str], attach: dict[str, str]) -> DataFrame:
+def asof_lookup(events: DataFrame, event_key: str, event_time: str, reference: DataFrame, ref_key: str,
+                ref_time: str, ref_order: Sequence[str], attach: dict[str, str]) -> DataFrame:
     """Attach columns of the matching reference row to every event.
 
     ``reference`` rows with equal key and time are ranked by ``ref_order``
     then the remaining columns; the greatest wins.  ``attach`` maps output
     names to reference columns.  Events without key, time or a reference row
-    at or before them get NULLs.  ``event_id`` must be unique among events.
+    at or before them get NULLs.  Repeated events stay as they are.
     """
-    ref = reference.filter(F.col(ref_key).isNotNull() & F.col(ref_time).isNotNull())
-    best = latest_per_key(ref, [ref_key, ref_time], list(ref_order))
-    ends = with_neighbours(best, [ref_key], ref_time, [], [ref_time], previous=False, following=True)
-    intervals = ends.select(
-        F.col(ref_key).alias("__key"),
-        F.col(ref_time).alias("__from"),
-        F.col(f"next_{ref_time}").alias("__to"),
-        *[F.col(src).alias(out) for out, src in attach.items()],
-    )
-    probes = (events.select(F.col(event_id).alias("__id"), F.col(event_key).alias("__key"),
-                            F.col(event_time).alias("__t"))
-                    .filter(F.col("__key").isNotNull() & F.col("__t").isNotNull()))
-
-    closed = (intervals.filter(F.col("__to").isNotNull())
-                       .withColumn("__day", F.explode(F.sequence(
-                           F.to_date("__from"),
-                           F.to_date(F.col("__to") - F.expr("INTERVAL 1 MICROSECOND"))))))
-    in_closed = (probes.withColumn("__day", F.to_date("__t"))
-                       .join(closed, ["__key", "__day"])
-                       .filter((F.col("__from") <= F.col("__t")) & (F.col("__t") < F.col("__to"))))
-    in_open = (probes.join(intervals.filter(F.col("__to").isNull()), "__key")
-                     .filter(F.col("__from") <= F.col("__t")))
-    names = list(attach)
-    matched = (in_closed.select("__id", *names)
-                        .unionByName(in_open.select("__id", *names)))
-    return (events.join(matched.withColumnRenamed("__id", event_id), event_id, "left"))
+    rest = [c for c in reference.columns if c not in (ref_key, ref_time, *ref_order)]
+    known = reference.select(F.col(ref_key).alias("key"), F.col(ref_time).alias("at"),
+                             F.struct(ref_time, *ref_order, *rest).alias("found"))
+    asked = events.select(F.col(event_key).alias("key"), F.col(event_time).alias("at"), F.struct(*events.columns).alias("event"))
+    placed = F.col("key").isNotNull() & F.col("at").isNotNull()
+    marks = (known.unionByName(asked, allowMissingColumns=True).filter(placed).withColumn("day", F.to_date("at")))
+
+    # A reference row at the time of an event comes before it.
+    so_far = (Window.partitionBy("key", "day").orderBy("at", F.col("event").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    same_day = marks.withColumn("found", F.max("found").over(so_far)).filter(F.col("event").isNotNull())
+    earlier = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (marks.groupBy("key", "day").agg(F.max("found").alias("found"))
+               .select("key", "day", F.max("found").over(earlier).alias("carried")))
+    found = (same_day.join(carried, ["key", "day"], "left")
+             .select("event", F.coalesce("found", "carried").alias("found"))
+             .unionByName(asked.filter(~placed).select("event"), allowMissingColumns=True))
+    return found.select("event.*", *[F.col("found")[source].alias(name) for name, source in attach.items()])

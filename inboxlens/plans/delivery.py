@@ -215,7 +215,7 @@ def exposure_rows(sends: DataFrame, send_server: DataFrame, servers: DataFrame,
     now = (latest.select("server_id", _list_names("blacklist_status").alias("blacklist"))
            .groupBy("blacklist").agg(F.count(F.lit(1)).alias("servers_listed_now")))
     linked = campaigns(sends, ["event_time"]).select("send_id", "event_time").join(send_server, "send_id")
-    at_send = asof_lookup(linked, "send_id", "server_id", "event_time",
+    at_send = asof_lookup(linked, "server_id", "event_time",
                           servers, "server_id", "event_time", ["ingestion_time"],
                           {"__lists": "blacklist_status"})
     sent = (at_send.select("send_id", "server_id", _list_names("__lists").alias("blacklist"))

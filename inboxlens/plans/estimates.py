@@ -15,13 +15,13 @@ daily unique openers.
   the mass send over all tasks, and then counted per send.
 * Delay quantiles: Greenwald-Khanna summaries (``percentile_approx`` with
   accuracy 10000, rank error at most n/10000), merged map-side.
-* Top domains: an exact count per domain (partial aggregation keeps one
-  counter per domain per task) and a top-20 of those counts.
+* Top domains: a frequent-items sketch (``approx_top_k``), which holds a fixed
+  number of domains per task however many there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.functions.columns import normalise_address
@@ -30,6 +30,7 @@ from inboxlens.session import prepare
 from inboxlens.sources.tables import Feeds
 
 QUANTILE_ACCURACY = 10000
+TRACKED_DOMAINS = 10000  # keeps every count within a thousandth of all interactions
 
 
 def distinct_recipients(interactions: DataFrame) -> DataFrame:
@@ -57,15 +58,20 @@ def delay_quantiles(interactions: DataFrame, sends: DataFrame) -> DataFrame:
                     F.col("__q")[2].cast("int").alias("p99_sec")))
 
 
-def top_domains(interactions: DataFrame, k: int = 20) -> DataFrame:
+def recipient_domains(interactions: DataFrame) -> DataFrame:
+    """The mail domain of every interaction whose recipient has one."""
     rcpt = F.col("recipient_email")
     domain = F.lower(F.regexp_replace(F.substring_index(rcpt, "@", -1), r"^\s+|\s+$", ""))
-    counts = (unique_interactions(interactions, INTERACTION_FIELDS).filter(rcpt.contains("@"))
-              .select(domain.alias("domain")).filter(F.col("domain") != F.lit(""))
-              .groupBy("domain").agg(F.count(F.lit(1)).cast("double").alias("est_interactions")))
-    top = counts.orderBy(F.desc("est_interactions"), "domain").limit(k)
-    rank = F.row_number().over(Window.orderBy(F.desc("est_interactions"), "domain"))
-    return top.select(rank.cast("int").alias("rank"), "domain", "est_interactions")
+    return (unique_interactions(interactions, INTERACTION_FIELDS).filter(rcpt.contains("@"))
+            .select(domain.alias("domain")).filter(F.col("domain") != F.lit("")))
+
+
+def top_domains(domains: DataFrame, k: int = 20, tracked: int = TRACKED_DOMAINS) -> DataFrame:
+    """The ``k`` most frequent domains, by a sketch that holds at most ``tracked`` of them at once."""
+    top = F.call_function("approx_top_k", F.col("domain"), F.lit(k), F.lit(tracked))
+    return domains.agg(top.alias("top")).select(F.posexplode("top").alias("place", "entry")).select(
+        (F.col("place") + 1).alias("rank"), F.col("entry.item").alias("domain"),
+        F.col("entry.count").cast("double").alias("est_interactions"))
 
 
 def daily_openers(interactions: DataFrame, lg_k: int = 16) -> DataFrame:
@@ -94,7 +100,7 @@ def approx_response_delay_quantiles(spark: SparkSession, tables_dir: str) -> Dat
 def approx_top_recipient_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty recipient domains with the most interactions."""
     prepare(spark)
-    return top_domains(Feeds(spark, tables_dir).interactions)
+    return top_domains(recipient_domains(Feeds(spark, tables_dir).interactions))
 
 
 def approx_daily_unique_openers(spark: SparkSession, tables_dir: str) -> DataFrame:

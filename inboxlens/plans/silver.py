@@ -247,7 +247,7 @@ def server_at_send(campaign_rows_: DataFrame, send_server: DataFrame, servers: D
     """Each campaign's server and that server's address and status at send time."""
     linked = campaign_rows_.select("send_id", "event_time").join(send_server, "send_id", "left")
     out = asof_lookup(
-        linked, "send_id", "server_id", "event_time",
+        linked, "server_id", "event_time",
         servers, "server_id", "event_time", ["ingestion_time"],
         {"server_ip": "ip_address", "status": "status", "server_event_time": "event_time"},
     )

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from inboxlens.functions.columns import normalise_address
 from inboxlens.operators.dedup import latest_per_key
+from inboxlens.plans import estimates
 from inboxlens.plans.estimates import daily_openers
 from inboxlens.plans.silver import INTERACTION_FIELDS, unique_interactions
-from tests.rows import normalise
+from tests.rows import duckdb_rows, normalise
 
 DAY = dt.datetime(2025, 7, 1, 8)
 
@@ -73,3 +74,27 @@ def test_pruned_pick_equals_full_pick(spark, odd_dir):
     assert normalise(pruned.collect()) == normalise(full.collect())
     scan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "details" not in scan.split("ReadSchema")[-1].split("\n")[0]
+
+
+def test_top_domains_among_very_many(spark):
+    # 60 frequent domains and 100,000 that occur once, dealt over all partitions.
+    often = spark.range(60).selectExpr("concat('often', id) AS domain", "explode(sequence(1, 6000 - id * 90)) AS n")
+    once = spark.range(100_000).selectExpr("concat('once', id) AS domain", "1 AS n")
+    domains = often.union(once).repartition(16)
+    total = domains.count()
+    top = estimates.top_domains(domains.select("domain")).orderBy("rank").collect()
+    assert [r["rank"] for r in top] == list(range(1, 21))
+    true = {f"often{i}": 6000 - i * 90 for i in range(60)}
+    least = sorted(true.values(), reverse=True)[19]
+    assert all(abs(r.est_interactions - true[r.domain]) <= 0.001 * total for r in top)
+    assert all(true[r.domain] >= least - 0.002 * total for r in top)
+
+
+def test_top_domains_of_interactions(spark, small_dir):
+    _, true = duckdb_rows(small_dir, """
+        SELECT lower(trim(split_part(recipient_email, '@', -1))) AS domain, count(DISTINCT interaction_id)::DOUBLE AS n
+        FROM email_interactions WHERE interaction_id IS NOT NULL AND recipient_email LIKE '%@%' GROUP BY 1""")
+    top = estimates.approx_top_recipient_domains(spark, small_dir).collect()
+    total = sum(n for _, n in true)
+    assert len(top) == min(20, len(true))
+    assert all(abs(r.est_interactions - dict(true)[r.domain]) <= 0.001 * total for r in top)

@@ -153,7 +153,7 @@ def test_asof_lookup_matches_brute_force(spark):
         events.append((i, key, t))
     ev = spark.createDataFrame(events, "id long, key string, t timestamp")
     ref = spark.createDataFrame(reference, "rk string, rt timestamp, prio int, val string")
-    got = asof_lookup(ev, "id", "key", "t", ref, "rk", "rt", ["prio"], {"val": "val"}).collect()
+    got = asof_lookup(ev, "key", "t", ref, "rk", "rt", ["prio"], {"val": "val"}).collect()
     assert normalise(got) == normalise(_expected_asof(events, reference))
 
 
