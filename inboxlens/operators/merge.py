@@ -74,6 +74,7 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequen
         overwrite_table(merged, whole, partition_by)
         staged = spark.read.schema(schema).parquet(whole).select(*source.columns)
         overwrite_table(staged, path, partition_by)
+        overwrite_table(spark.createDataFrame([], schema), whole)  # the copy has served
     else:
         first = source if order is None else pick_per_key(source, keys, order, latest=keep_latest)
         overwrite_table(first, path, partition_by)

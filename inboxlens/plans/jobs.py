@@ -163,6 +163,7 @@ def run_silver(spark: SparkSession, f: Feeds, root: str, day: dt.date, as_of: dt
     rows, set_aside = [], None
     for table, (source, rejects) in silver_sources(f, day, as_of).items():
         key, part = SILVER_KEYS[table]
+        source = materialise(source)  # counted and merged from one computation
         source_rows = source.count()
         upsert_table(spark, source, table_path(root, "silver", table), [key], partition_by=part)
         rejected = rejects.select(F.lit(table).alias("table_name"),
@@ -221,7 +222,7 @@ def backfill_campaigns(spark: SparkSession, sends: DataFrame, root: str, as_of:
             upsert_table(spark, source, path, ["send_id"], partition_by="event_date")
         else:
             upsert_located(spark, source, path, ["send_id"], "event_date", sorted(moves[day]), [day])
-    return spark.read.parquet(path)
+    return spark.read.parquet(path) if moves else staged.select(*daily.columns)
 
 
 def campaigns_before(sends: DataFrame, day: dt.date, as_of: dt.datetime) -> DataFrame:

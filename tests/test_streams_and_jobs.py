@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from inboxlens.plans import jobs, star
+from inboxlens.plans import estimates, jobs, models, silver, star
 from inboxlens.plans.silver import latest_server_status
 from inboxlens.session import new_run_dir
 from inboxlens.sources.tables import Feeds
@@ -75,3 +75,38 @@ def test_no_blacklist_counts_zero_without_ansi(spark, tiny_dir):
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
     assert [r[0] for r in counts] == [0]
+
+
+def test_star_tables_have_the_rows_of_their_queries(spark, tiny_dir):
+    got = {r.table_name: r.row_count for r in jobs.star_schema_build(spark, tiny_dir).collect()}
+    want = {"dim_subscriber": star.dim_subscriber_history, "dim_campaign": star.dim_campaign, "dim_server": star.dim_server,
+            "dim_account": star.dim_account, "fact_campaign_interactions": star.fact_campaign_interactions,
+            "fact_subscriber_engagement": jobs.fact_subscriber_engagement, "fact_server_health": jobs.fact_server_health,
+            "fact_account_performance": jobs.fact_account_performance}
+    assert got == {name: query(spark, tiny_dir).count() for name, query in want.items()}
+
+
+def test_delay_quantiles_are_near_their_rank(spark, small_dir):
+    delays: dict[str, list[int]] = {}
+    rows = silver.response_delay(spark, small_dir).join(
+        silver.interactions_with_account(spark, small_dir).select("interaction_id", "account_id"), "interaction_id")
+    for r in rows.filter("account_id IS NOT NULL AND response_delay_sec IS NOT NULL").collect():
+        delays.setdefault(r.account_id, []).append(r.response_delay_sec)
+    got = estimates.approx_response_delay_quantiles(spark, small_dir).collect()
+    assert {r.account_id: r.n for r in got} == {account: len(values) for account, values in delays.items()}
+    for r in got:
+        values = sorted(delays[r.account_id])
+        for q, value in ((0.5, r.p50_sec), (0.9, r.p90_sec), (0.99, r.p99_sec)):
+            first, last = values.index(value) + 1, len(values) - values[::-1].index(value)
+            target = -(-q * len(values) // 1)
+            assert first - 0.01 * r.n <= target <= last + 0.01 * r.n
+
+
+@pytest.mark.parametrize("query", [jobs.silver_backfill, models.churn_classifier, models.engagement_segments,
+                                   models.spam_report_risk_model])
+def test_empty_tables_give_an_empty_result(spark, tiny_dir, query):
+    empty = new_run_dir(spark, "empty")
+    for name in ("email_sends", "email_interactions", "subscribers", "delivery_servers", "send_server"):
+        spark.read.parquet(f"{tiny_dir}/{name}.parquet").limit(0).write.parquet(f"{empty}/{name}.parquet")
+    result = query(spark, empty)
+    assert result.columns and result.count() == 0
