@@ -81,7 +81,7 @@ def runs(text: str) -> Iterator[list[tuple[int, int]]]:
         return
     for m in TOKEN.finditer(text):
         warm = WARM.search(m[0]) is not None
-        if m[0] == "@" and last and last not in run:
+        if m[0] == "@" and last and run[-1:] != [last]:
             run.append(last)
         if warm or lone:
             run.append(m.span())

@@ -8,7 +8,7 @@ from __future__ import annotations
 import random
 import re
 
-from inboxlens.llm.personal_data import KINDS, find_personal_data, luhn, pattern_spans
+from inboxlens.llm.personal_data import KINDS, find_personal_data, luhn, pattern_spans, runs
 
 PLAIN = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
@@ -51,3 +51,8 @@ def test_field_adds_other_spellings(spark):
     assert sum(not out[2000 + i].spans for i in range(50)) > 45
     assert not out[3000].spans and not out[3001].spans
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_runs_of_very_many_lone_at_signs():
+    tokens = [span for run in runs("word @ " * 150_000) for span in run]  # about 1 MB
+    assert len(tokens) == len(set(tokens)) == 300_000
