@@ -128,11 +128,6 @@ def normalise_label(c: str | Column) -> Column:
     return F.lower(F.regexp_replace(col(c), r"^\s+|\s+$", ""))
 
 
-def utc_date(c: str | Column) -> Column:
-    """Calendar date of a timestamp in the session zone (UTC here)."""
-    return F.to_date(col(c))
-
-
 def on_day(c: str | Column, day: dt.date) -> Column:
     """Timestamp on the given UTC day, as a range the Parquet scan can push down."""
     start = dt.datetime(day.year, day.month, day.day)

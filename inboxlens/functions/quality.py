@@ -57,11 +57,6 @@ def quality_columns(rules: Sequence[Rule]) -> dict[str, Column]:
     return out
 
 
-def quality_score(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Adds the flags and the score; drops no rows."""
-    return df.withColumns(quality_columns(rules))
-
-
 def send_validation_rules() -> list[Rule]:
     """The seven tests a send must pass to land in bronze from the stream."""
     return [
@@ -88,8 +83,3 @@ def validate_sends(df: DataFrame) -> DataFrame:
               .withColumn("is_valid", F.size("failed_rules") == 0)
               .withColumn("error_flag",
                           F.when(~F.col("is_valid"), F.lit(ERROR_FLAG)).cast("string")))
-
-
-def quarantine_split(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Passing rows and failing rows of a frame already run through validate_sends."""
-    return validated.filter(F.col("is_valid")), validated.filter(~F.col("is_valid"))

@@ -161,8 +161,3 @@ def upsert_located(spark: SparkSession, source: DataFrame, path: str, keys: Sequ
     overwrite_table(merge_rows(target, source, keys), staging, partition_by)
     staged = spark.read.schema(source.schema).parquet(staging).select(*source.columns)
     overwrite_partitions(staged, path, partition_by)
-
-
-def with_partition_date(df: DataFrame, ts_col: str, name: str = "event_date") -> DataFrame:
-    """Adds the UTC date partition column of a timestamp."""
-    return df.withColumn(name, F.to_date(ts_col))

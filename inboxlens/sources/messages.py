@@ -41,11 +41,6 @@ def decode_sends(frames: DataFrame, payload: str = "payload") -> DataFrame:
     return frames.withColumns(cols)
 
 
-def decoded_sends(frames: DataFrame, keep: tuple[str, ...] = ("partition_no", "msg_offset")) -> DataFrame:
-    """Message position columns plus the ten decoded send fields."""
-    return decode_sends(frames).select(*keep, *SEND_FIELDS)
-
-
 def encode_sends(sends: DataFrame, topic: str = SEND_TOPIC) -> DataFrame:
     """One message per send row: every non-NULL value a JSON string, NULL as null."""
     values = []
