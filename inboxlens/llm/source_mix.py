@@ -90,7 +90,7 @@ def mix_sources(docs: DataFrame, labels: DataFrame | None = None, weights: Seque
     starts = (keyed.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
               .select(F.col("source").alias("of_source"), F.col("range").alias("of_range"),
                       F.coalesce(F.sum("range_size").over(ordered), F.lit(0)).alias("range_start")))
-    inside = Window.partitionBy("source", "range").orderBy("key", "doc_id").rowsBetween(
+    inside = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size").rowsBetween(
         Window.unboundedPreceding, -1)
     placed = (keyed.withColumn("start", F.coalesce(F.sum("size").over(inside), F.lit(0)))
               .join(starts, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("range") == F.col("of_range"))))

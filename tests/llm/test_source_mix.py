@@ -58,3 +58,11 @@ def test_better_documents_are_taken_more_often(spark):
 
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_rows_with_one_id_are_taken_alike_in_any_order(spark):
+    rows = [(7, "a " * n, "en", "s") for n in (1, 9, 9, 30, 4)] + [(i, "b " * 40, "en", "t") for i in range(20)]
+    schema = "doc_id long, text string, lang string, source string"
+    first, again = (sorted(tuple(r) for r in mix_sources(spark.createDataFrame(order, schema).repartition(parts)).collect())
+                    for order, parts in ((rows, 1), (rows[::-1], 5)))
+    assert first == again
