@@ -151,15 +151,21 @@ def engagement_of(base: DataFrame, interactions: DataFrame, as_of: dt.datetime,
     return joined.select(*cols)
 
 
+def churn_score() -> Column:
+    return F.lit(1.0) - F.col("engagement_score")
+
+
+def churn_level(high: float = 0.7, medium: float = 0.4, no_data_label: str = "Low") -> Column:
+    return first_match([(churn_score() > high, "High"), (churn_score() > medium, "Medium")], no_data_label)
+
+
 def churn_rows(engagement: DataFrame, high: float = 0.7, medium: float = 0.4,
                no_data_label: str = "Low") -> DataFrame:
     """Churn risk as one minus engagement, banded High / Medium / Low."""
-    score = F.lit(1.0) - F.col("engagement_score")
     return engagement.select(
         "subscriber_id", "account_id",
-        score.alias("churn_risk_score"),
-        first_match([(score > high, "High"), (score > medium, "Medium")], no_data_label)
-        .alias("churn_risk_level"),
+        churn_score().alias("churn_risk_score"),
+        churn_level(high, medium, no_data_label).alias("churn_risk_level"),
         "days_since_last_event", "total_interactions", "unsubscribe_rate", "spam_rate",
         "evaluation_time",
     )

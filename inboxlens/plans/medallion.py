@@ -23,15 +23,21 @@ from inboxlens.plans.silver import (
 )
 from inboxlens.session import DEFAULT_AS_OF, new_run_dir, prepare
 from inboxlens.sources.tables import Feeds
-from inboxlens.sources.warehouse import LAYERS, create_tables, read_table, replace_table
+from inboxlens.sources.warehouse import (
+    LAYERS, append_rows, create_tables, describe_tables, drop_tables, read_table, replace_table,
+)
+
+
+def landed_rows(f: Feeds, sends: DataFrame) -> dict[str, DataFrame]:
+    """Rows of each bronze table as the feeds bring them."""
+    servers = f.servers.withColumn("blacklist_status", parse_list_text("blacklist_status"))
+    return {"email_send_stream": sends, "email_interactions": f.interactions, "email_delivery_servers": servers,
+            "form_submissions": f.forms, "subscribers": f.subscribers}
 
 
 def fill_bronze(f: Feeds, prefix: str = "") -> None:
     """Every row of the feeds and every message of the send stream, decoded."""
-    servers = f.servers.withColumn("blacklist_status", parse_list_text("blacklist_status"))
-    for name, rows in (("email_send_stream", all_sends(f.sends, f.messages)),
-                       ("email_interactions", f.interactions), ("email_delivery_servers", servers),
-                       ("form_submissions", f.forms), ("subscribers", f.subscribers)):
+    for name, rows in landed_rows(f, all_sends(f.sends, f.messages)).items():
         replace_table(rows, "bronze", name, prefix)
 
 
@@ -94,6 +100,25 @@ def medallion_build(spark: SparkSession, tables_dir: str, as_of: dt.datetime = D
     return table_counts(spark)
 
 
+def seeded_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set up a new warehouse with bronze rows from the feeds, and list its columns as read back by name.
+
+    The tables are created once more after they are filled, which must keep
+    every row.  This warehouse leaves the catalog afterwards.
+    """
+    prepare(spark)
+    f, root = Feeds(spark, tables_dir), new_run_dir(spark, "seeded")
+    prefix = f"{root.rpartition('/')[2].replace('-', '_')}_"
+    try:
+        create_tables(spark, root, prefix)
+        for name, rows in landed_rows(f, f.sends).items():
+            append_rows(rows, "bronze", name, prefix)
+        create_tables(spark, root, prefix)
+        return describe_tables(spark, prefix)
+    finally:
+        drop_tables(spark, prefix)
+
+
 def gold_refresh(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Rebuild the five marts from silver tables, each replaced whole, and report their rows.
 

@@ -65,6 +65,32 @@ def validate_bronze_sends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ok.unionByName(bad)
 
 
+def backlog_rows(messages: DataFrame, sends: DataFrame) -> DataFrame:
+    """Sends with quarantined messages: how many, since when, why, and where a valid copy was found.
+
+    ``found_in`` is ``stream`` or else ``batch`` (a landed send), NULL where
+    the send is still missing.  Messages without a send id can't be matched.
+    """
+    checked = validate_sends(decode_sends(messages)).filter(F.col("send_id").isNotNull())
+    held = ~F.col("is_valid")
+    per_send = checked.groupBy("send_id").agg(
+        F.count_if(held).alias("held_messages"), F.min(F.when(held, F.col("broker_time"))).alias("first_held_at"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("failed_rules")))).alias("failed_rules"),
+        F.max("is_valid").alias("streamed"))
+    landed = (validate_sends(sends).filter(F.col("is_valid")).select("send_id").distinct()
+              .withColumn("landed", F.lit(True)))
+    found = F.when(F.col("streamed"), "stream").when(F.col("landed"), "batch")
+    return per_send.filter("held_messages > 0").join(landed, "send_id", "left").select(
+        "send_id", "held_messages", "first_held_at", "failed_rules", found.alias("found_in"))
+
+
+def quarantine_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sends set aside by validation, and whether a valid copy exists elsewhere."""
+    prepare(spark)
+    f = Feeds(spark, tables_dir)
+    return backlog_rows(f.messages, f.sends)
+
+
 def all_sends(sends: DataFrame, frames: DataFrame) -> DataFrame:
     batch = sends.select(F.lit("batch").alias("source"), *SEND_FIELDS)
     stream = decode_sends(frames).select(F.lit("stream").alias("source"), *SEND_FIELDS)

@@ -89,6 +89,13 @@ LAYERS: dict[str, dict[str, tuple[StructType, str | None]]] = {
 }
 
 
+def published_columns(layer: str, name: str) -> list[str]:
+    """A table's columns for readers; the others are marks and links that silver keeps for later steps."""
+    schema, _ = LAYERS[layer][name]
+    kept = ("dq_check_", "data_quality_score", "profile_id") if layer == "silver" else ()
+    return [c for c in schema.names if not c.startswith(kept)]
+
+
 def table_name(layer: str, name: str, prefix: str = "") -> str:
     """Full name of a table; ``prefix`` tells several warehouses in one catalog apart."""
     return f"`{prefix}{layer}`.`{name}`"
@@ -121,14 +128,49 @@ def read_table(spark: SparkSession, layer: str, name: str, prefix: str = "") ->
     return spark.table(table_name(layer, name, prefix))
 
 
+def _insert(rows: DataFrame, layer: str, name: str, prefix: str, overwrite: bool) -> None:
+    schema, day = LAYERS[layer][name]
+    out = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    if day:
+        out = out.withColumn(DAY, F.to_date(day)).hint("rebalance", F.col(DAY))
+    out.write.insertInto(table_name(layer, name, prefix), overwrite=overwrite)
+
+
+def append_rows(rows: DataFrame, layer: str, name: str, prefix: str = "") -> None:
+    """Add rows to a table; columns go by name and take the declared types."""
+    _insert(rows, layer, name, prefix, overwrite=False)
+
+
 def replace_table(rows: DataFrame, layer: str, name: str, prefix: str = "") -> None:
     """Replace the rows of a table, as one statement; columns go by name and take the declared types.
 
     Rows of one day are brought together first, so that a day has few files;
     adaptive execution splits days that are large.
     """
-    schema, day = LAYERS[layer][name]
-    out = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    if day:
-        out = out.withColumn(DAY, F.to_date(day)).hint("rebalance", F.col(DAY))
-    out.write.insertInto(table_name(layer, name, prefix), overwrite=True)
+    _insert(rows, layer, name, prefix, overwrite=True)
+
+
+def describe_tables(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """Every published column as the catalog has it, with the number of rows that fill it.
+
+    The table is the result of one aggregate per table and has a row per column.
+    """
+    out = []
+    for layer, tables in LAYERS.items():
+        for name in tables:
+            table = read_table(spark, layer, name, prefix)
+            published = published_columns(layer, name)
+            columns = [c for c in table.columns if c in published]
+            filled = table.agg(*[F.count(c) for c in columns]).first()
+            out += [(layer, name, c, place, table.schema[c].dataType.simpleString(), filled[place - 1])
+                    for place, c in enumerate(columns, 1)]
+    return spark.createDataFrame(out, "layer string, table_name string, column_name string, position int, "
+                                      "data_type string, filled_rows long")
+
+
+def drop_tables(spark: SparkSession, prefix: str) -> None:
+    """Take a prefixed warehouse out of the catalog; the data under its root stays."""
+    for layer, tables in LAYERS.items():
+        for name in tables:
+            spark.sql(f"DROP TABLE IF EXISTS {table_name(layer, name, prefix)}")
+        spark.sql(f"DROP DATABASE IF EXISTS `{prefix}{layer}`")

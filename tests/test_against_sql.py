@@ -10,7 +10,7 @@ from inboxlens.plans.expected import statement, stated_queries
 from tests.rows import differences, duckdb_rows, same_rows
 
 PLAN_MODULES = ["silver", "gold", "star", "jobs", "reports", "audience", "delivery", "estimates", "messaging",
-                "arrivals", "attribution", "cohorts", "integrity", "retention"]
+                "arrivals", "attribution", "cohorts", "integrity", "retention", "mailing", "history"]
 
 
 def query_function(name: str):
