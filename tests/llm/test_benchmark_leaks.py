@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from inboxlens.llm.benchmark_leaks import benchmark_leaks
+import numpy as np
+
+from inboxlens.llm.benchmark_leaks import alignment, benchmark_leaks
 
 LETTERS = "abcdefghij"
 
@@ -57,6 +59,31 @@ def test_finds_the_only_copy_with_every_eighth_word_changed(spark):
     assert sorted((r.doc_id, r.item_id) for r in benchmark_leaks(docs, bench).collect()) == [(i, i) for i in range(4)]
 
 
+def test_finds_what_aligning_all_pairs_finds(spark):
+    """Copies with words added after every few, changed or missing ones, and short items, at both sides of the limit."""
+    rng = random.Random(11)
+    vocabulary = ["".join(rng.choice(LETTERS) for _ in range(3)) for _ in range(60)]
+    text = lambda n: [rng.choice(vocabulary) for _ in range(n)]
+    items = [text(n) for n in (1, 2, 3, 5, 8, 13, 21, 34, 55)]
+    docs = []
+    for i in range(400):
+        copy = list(rng.choice(items))
+        if i % 4 == 0:
+            step = rng.randint(1, 6)
+            copy = [x for k, w in enumerate(copy) for x in ([w, "new"] if k % step == 0 else [w])]
+        elif i % 4 == 1:
+            copy = edited(rng, copy, rng.choice([0.05, 0.15, 0.25]))
+        docs.append((i, text(rng.randint(0, 60)) + copy + text(rng.randint(0, 60))))
+    hashed = lambda ws: np.array([hash(w) for w in ws])
+    want = {(d, i): score for d, doc in docs for i, item in enumerate(items)
+            if (score := alignment(hashed(item), hashed(doc))) >= 0.8 - 1e-9}
+    found = benchmark_leaks(spark.createDataFrame([(d, " ".join(w)) for d, w in docs], "doc_id long, text string"),
+                            spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string"))
+    got = {(r.doc_id, r.item_id): r.similarity for r in found.collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)
+    assert len({i for _, i in want}) == len(items) and len(want) < len(docs) * len(items) / 2
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     bench = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
