@@ -1,4 +1,13 @@
-"""Known licence texts and notices, by SPDX identifier."""
+"""Known licence texts and notices, by SPDX identifier.
+
+Long licences lie beside this module, one file each, named by their identifier.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 MIT_TEXT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -64,6 +73,18 @@ on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either expres
 the specific language governing permissions and limitations under the License.
 """
 
+
+
+def long_licences() -> list[tuple[str, str]]:
+    """Licences kept as files, whole and without the advice that follows the terms of some."""
+    out = []
+    for file in sorted(Path(__file__).with_name("licences").glob("*.txt")):
+        text = file.read_text(encoding="utf-8")
+        terms, end, advice = text.partition(END_OF_TERMS)
+        out += [(file.stem, text)] + ([(file.stem, terms), (file.stem, terms + end)] if advice else [])
+    return out
+
+
 # (SPDX identifier, text).  A text is either a whole licence or the notice that refers to one.
 KNOWN_LICENCES = [
     ("MIT", MIT_TEXT),
@@ -84,4 +105,5 @@ KNOWN_LICENCES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
+    *long_licences(),
 ]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from inboxlens.llm.licence_scan import scan_licences
-from inboxlens.llm.licence_texts import ISC_DISCLAIMER, ISC_GRANT, MIT_TEXT
+from inboxlens.llm.licence_texts import END_OF_TERMS, ISC_DISCLAIMER, ISC_GRANT, MIT_TEXT, long_licences
 
 
 def test_finds_texts_and_notices(spark):
@@ -23,3 +23,15 @@ def test_finds_texts_and_notices(spark):
         (1, "MIT", True, 1), (2, "Apache-2.0", False, 1), (7, "MIT", False, 1), (8, "ISC", True, 0),
         (None, "CC-BY-NC-4.0", True, 1)}
     assert scan_licences(docs.limit(0)).count() == 0
+
+
+def test_finds_whole_long_licences(spark):
+    texts = dict(reversed(long_licences()))  # the whole text of each comes first in the list
+    names = sorted(texts)
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0"} <= set(names)
+    rows = [(i, texts[name]) for i, name in enumerate(names)]
+    rows += [(100 + i, texts[name].upper().replace("\n", "\r\n\r\n")) for i, name in enumerate(names)]
+    rows += [(200, texts["Apache-2.0"].partition(END_OF_TERMS)[0]), (201, texts["GPL-3.0-only"].replace("freedom", "liberty"))]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).filter("whole_text").collect()
+    want = {(i + start, name) for start in (0, 100) for i, name in enumerate(names)} | {(200, "Apache-2.0")}
+    assert {(r.doc_id, r.licence) for r in found} == want
