@@ -130,7 +130,7 @@ class SpanField:
             head = text[max(0, run[i][0] - 14):run[i][0]].split()
             for j in range(i + 1, min(i + LONGEST, len(run)) + 1):
                 start, end = trimmed(text, run[i][0], run[j - 1][1])
-                if start < end <= start + 80:
+                if start < end:
                     out.append((i, j, (start, end), features(text[start:end], head[-1] if head else "")))
         return out
 

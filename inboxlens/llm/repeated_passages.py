@@ -37,7 +37,7 @@ GROUP_BYTES = 500_000
 SHALLOW = 4  # times eight bytes
 
 _BASE, _BASE2 = 0x9E3779B97F4A7C13, 0xD1342543DE82EF95
-_PLACE = np.uint64(28)  # bits for a place in a text
+_PLACE = np.uint64(31)  # bits for a place in a text, which Spark keeps below 2 GiB
 
 
 def _digest(data: np.ndarray, base: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
