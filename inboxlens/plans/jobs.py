@@ -49,12 +49,26 @@ def _count(spark: SparkSession, path: str) -> int:
 CSV_RENAMES = {"email_interactions": {"event_time": "interaction_time"}}
 
 
-def csv_scan(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def has_broken_rows(spark: SparkSession, path: str) -> bool:
+    """Whether any row of the CSV files goes over several lines.
+
+    Its first line then opens a quoted text without closing it, so that it
+    has an odd number of quotes.  Quotes within a text are doubled.
+    """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    return not spark.read.text(path).filter(quotes % 2 == 1).isEmpty()
+
+
+def csv_scan(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """CSV with a header, every column read as text (no inference).
 
-    ``multiline`` allows quoted line breaks in bodies; set it to False for
-    feeds known to be single-line, which lets Spark split large files.
+    With ``multiline``, quoted texts may hold line breaks, and each file is
+    read by one task; without, large files are split over tasks.  By default
+    the lines are looked at first, which is itself split over tasks.
     """
+    if multiline is None:
+        multiline = has_broken_rows(spark, path)
     # With a NULL marker that no text holds, a quoted empty text stays apart from a missing one.
     return (spark.read.option("header", True).option("inferSchema", False).option("nullValue", "\u0000")
             .option("multiLine", multiline).option("escape", '"')

@@ -41,6 +41,13 @@ def raw_rows(frames: DataFrame) -> DataFrame:
     return decode_sends(frames).select(*POSITION, *SEND_FIELDS)
 
 
+def print_rows(batch: DataFrame, number: int) -> None:
+    """Print a micro-batch as JSON lines, untruncated; holds one partition at a time, however large the backlog."""
+    print(f"batch {number}")
+    for row in batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+        print(row[0])
+
+
 def start_raw(frames: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None,
               tap_format: str | None = "console") -> list[StreamingQuery]:
     """Bronze append every 30 s by default, plus a tap mirroring parsed rows."""
@@ -49,10 +56,12 @@ def start_raw(frames: DataFrame, sink: str, checkpoint: str, trigger: dict | Non
                         .option("path", sink).option("checkpointLocation", checkpoint), trigger)
                .start()]
     if tap_format:
-        tap = rows.writeStream.format(tap_format).outputMode("append")
+        tap = rows.writeStream.outputMode("append")
         if tap_format == "console":
-            tap = tap.option("truncate", "false").option("numRows", str(2**31 - 1))
-        elif tap_format == "memory":
+            tap = tap.foreachBatch(print_rows)
+        else:
+            tap = tap.format(tap_format)
+        if tap_format == "memory":
             tap = tap.queryName(f"send_tap_{int(time.time() * 1000)}")
         queries.append(_trigger(tap.option("checkpointLocation", checkpoint + "_tap"), trigger).start())
     return queries
