@@ -8,7 +8,7 @@ from __future__ import annotations
 import random
 import re
 
-from inboxlens.llm.personal_data import KINDS, find_personal_data, luhn, pattern_spans, runs
+from inboxlens.llm.personal_data import KINDS, find_personal_data, fit_field, luhn, pattern_spans, runs, with_added
 
 PLAIN = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
@@ -56,3 +56,10 @@ def test_field_adds_other_spellings(spark):
 def test_runs_of_very_many_lone_at_signs():
     tokens = [span for run in runs("word @ " * 150_000) for span in run]  # about 1 MB
     assert len(tokens) == len(set(tokens)) == 300_000
+
+
+def test_field_finds_addresses_of_any_length():
+    # Made-up addresses.
+    field = fit_field(["write to a.b@c.org or +34 600 123 456 now"] * 5)
+    text = f"mail {'x' * 90} @ host.example.org now"
+    assert with_added(text, pattern_spans(text), field) == [(0, 5, text.index(" now"))]
