@@ -21,11 +21,13 @@ from inboxlens.functions.columns import (
 from inboxlens.operators.dedup import latest_per_key
 from inboxlens.operators.merge import upsert_located, upsert_table
 from inboxlens.plans.silver import (
-    campaign_rows, clean_forms, interaction_rows, latest_server_status, subscriber_rows,
+    INTERACTION_FIELDS,
+    campaign_rows, clean_forms, interaction_rows, latest_sends, latest_server_status, subscriber_rows, unique_interactions,
 )
 from inboxlens.plans.star import (
-    account_dimension, account_performance_fact, campaign_dimension, engagement_fact,
-    interaction_fact, server_dimension, server_health_fact, subscriber_history,
+    STAR_SENDS,
+    account_dimension, account_performance_fact, account_performance_fact_of, campaign_dimension, engagement_fact,
+    engagement_fact_of, interaction_fact, resolved_interactions, server_dimension, server_health_fact, versions_with_activity,
 )
 from inboxlens.session import DEFAULT_AS_OF, DEFAULT_DAY, end_of_day, materialise, new_run_dir, prepare
 from inboxlens.sources.schemas import BRONZE_TABLES
@@ -262,26 +264,37 @@ def write_snapshot(df: DataFrame, path: str, as_of: dt.datetime) -> DataFrame:
 
 
 def build_star(spark: SparkSession, f: Feeds, root: str, as_of: dt.datetime) -> DataFrame:
-    """Write four dimensions and four facts; report rows per table."""
+    """Write four dimensions and four facts; report rows per table.
+
+    Sends and interactions are deduplicated and joined once, into staging
+    tables that all others are built from.
+    """
     prepare(spark)
     def path(name: str) -> str:
         return table_path(root, "star", name)
 
+    def staged(name: str, df: DataFrame) -> DataFrame:
+        overwrite_table(df, table_path(root, "staging", name))
+        return spark.read.schema(df.schema).parquet(table_path(root, "staging", name))
+
+    sends = staged("star_sends", latest_sends(f.sends, columns=STAR_SENDS))
+    interactions = staged("star_interactions", resolved_interactions(
+        unique_interactions(f.interactions, INTERACTION_FIELDS), sends, f.subscribers, as_of))
     whole = {
-        "dim_subscriber": subscriber_history(f.subscribers, f.interactions),
-        "dim_campaign": campaign_dimension(f.sends, f.send_server, f.servers),
+        "dim_subscriber": versions_with_activity(f.subscribers, interactions),
+        "dim_campaign": campaign_dimension(sends, f.send_server, f.servers),
         "dim_server": server_dimension(f.servers, as_of),
-        "dim_account": account_dimension(f.accounts, f.sends),
-        "fact_campaign_interactions": interaction_fact(f.interactions, f.sends, f.subscribers, as_of),
+        "dim_account": account_dimension(f.accounts, sends),
+        "fact_campaign_interactions": interaction_fact(interactions),
     }
     rows = []
     for name, df in whole.items():
         overwrite_table(df, path(name))
         rows.append((name, _count(spark, path(name))))
     snapshots = {
-        "fact_subscriber_engagement": engagement_fact(f.subscribers, f.interactions, as_of),
+        "fact_subscriber_engagement": engagement_fact_of(f.subscribers, interactions, as_of),
         "fact_server_health": server_health_fact(f.servers, as_of),
-        "fact_account_performance": account_performance_fact(f, as_of),
+        "fact_account_performance": account_performance_fact_of(f, sends, interactions, as_of),
     }
     for name, df in snapshots.items():
         rows.append((name, write_snapshot(df, path(name), as_of).count()))

@@ -86,6 +86,19 @@ def test_star_tables_have_the_rows_of_their_queries(spark, tiny_dir):
     assert got == {name: query(spark, tiny_dir).count() for name, query in want.items()}
 
 
+def test_star_reads_its_large_feeds_once(spark, tiny_dir):
+    f, reads = Feeds(spark, tiny_dir), {}
+    for name in ("sends", "interactions"):
+        rows = reads[name] = spark.sparkContext.accumulator(0)
+        count = F.udf(lambda _, rows=rows: rows.add(1) or True, "boolean").asNondeterministic()
+        feed = getattr(f, name)
+        setattr(f, name, feed.filter(count(feed.columns[0])))
+    jobs.build_star(spark, f, new_run_dir(spark, "star"), dt.datetime(2025, 9, 1))
+    plain = Feeds(spark, tiny_dir)
+    assert {name: rows.value for name, rows in reads.items()} == {
+        "sends": plain.sends.count(), "interactions": plain.interactions.count()}
+
+
 def test_delay_quantiles_are_near_their_rank(spark, small_dir):
     delays: dict[str, list[int]] = {}
     rows = silver.response_delay(spark, small_dir).join(
