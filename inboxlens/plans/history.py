@@ -20,9 +20,11 @@ from inboxlens.operators.dedup import latest_per_key
 from inboxlens.plans.gold import ENGAGEMENT_WEIGHTS, churn_level, type_count
 from inboxlens.plans.silver import INTERACTION_FIELDS, unique_interactions
 from inboxlens.session import new_run_dir, prepare
-from inboxlens.sources.tables import Feeds, overwrite_partitions, table_path
+from inboxlens.sources.tables import Feeds, overwrite_partitions, overwrite_table, table_path
 
 TYPES = ("open", "click", "spam", "unsubscribe")
+# Days of one subscriber that move to their partitions as one row.
+DAYS_TOGETHER = 14
 
 
 def _stretches(rows: DataFrame, key: str, last: dt.date) -> DataFrame:
@@ -59,11 +61,18 @@ def engagement_history(subscribers: DataFrame, interactions: DataFrame, first: d
                           & (F.col("total_since") <= F.col("until")) & (F.col("since") <= F.col("total_until")), "left")
     start = F.greatest("since", "total_since", date_lit(first))
     end = F.least("until", "total_until")
+    # A row moves once per block of days and becomes one row per day where it is written.
+    block_of = lambda day: F.floor(F.date_diff(day, date_lit(first)) / DAYS_TOGETHER).cast("int")
+    blocks = (both.filter(start <= end)
+              .select("subscriber_id", "account_id", "total", *TYPES, start.alias("start"), end.alias("end"),
+                      F.explode(F.sequence(block_of(start), block_of(end))).alias("block"))
+              .hint("rebalance", F.col("block")))
+    opens = F.date_add(date_lit(first), F.col("block") * DAYS_TOGETHER)
+    days = F.sequence(F.greatest("start", opens), F.least("end", F.date_add(opens, DAYS_TOGETHER - 1)))
     rates = {f"{t}_rate": F.col(t) / F.col("total") for t in TYPES}
-    return (both.filter(start <= end).withColumns(rates)
+    return (blocks.withColumns(rates)
             .select("subscriber_id", "account_id", F.col("total").alias("total_interactions"), *rates,
-                    weighted_score(ENGAGEMENT_WEIGHTS).alias("engagement_score"),
-                    F.explode(F.sequence(start, end)).alias("evaluation_date"))
+                    weighted_score(ENGAGEMENT_WEIGHTS).alias("engagement_score"), F.explode(days).alias("evaluation_date"))
             .withColumn("evaluation_time", F.expr("timestamp(evaluation_date) + INTERVAL '1' DAY - INTERVAL '0.000001' SECOND")))
 
 
@@ -77,7 +86,14 @@ def write_engagement_days(subscribers: DataFrame, interactions: DataFrame, path:
                           last: dt.date) -> StructType:
     """Write the fact's partitions of some days, leaving those of other days; returns the table's columns."""
     rows = engagement_history(subscribers, interactions, first, last)
-    overwrite_partitions(rows.hint("rebalance", F.col("evaluation_date")), path, "evaluation_date")
+    # With a file open for each of its days, a task need not sort its rows by day.
+    conf, open_files = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(open_files)
+    conf.set(open_files, str(2 * DAYS_TOGETHER))
+    try:
+        overwrite_partitions(rows, path, "evaluation_date")
+    finally:
+        conf.set(open_files, before)
     return rows.schema
 
 
@@ -97,9 +113,14 @@ def engagement_fact_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the engagement fact of every day from the first interaction to the last; returns a summary per day."""
     prepare(spark)
     f = Feeds(spark, tables_dir)
-    interactions = unique_interactions(f.interactions, INTERACTION_FIELDS).filter(F.col("interaction_time").isNotNull())
+    root = new_run_dir(spark, "engagement_fact_backfill")
+    unique = unique_interactions(f.interactions, INTERACTION_FIELDS).filter(F.col("interaction_time").isNotNull()).select(
+        "recipient_email", "interaction_type", "interaction_time")
+    # Read for the span of days and for the totals, so deduplicated once.
+    overwrite_table(unique, table_path(root, "staging", "interactions"))
+    interactions = spark.read.schema(unique.schema).parquet(table_path(root, "staging", "interactions"))
     # Without interactions there is no day to fill.
     first, last = interaction_days(interactions) or (dt.date(1970, 1, 2), dt.date(1970, 1, 1))
-    path = table_path(new_run_dir(spark, "engagement_fact_backfill"), "star", "fact_subscriber_engagement")
+    path = table_path(root, "star", "fact_subscriber_engagement")
     schema = write_engagement_days(f.subscribers, interactions, path, first, last)
     return daily_standing(spark.read.schema(schema).parquet(path), first, last)

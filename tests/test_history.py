@@ -35,6 +35,15 @@ def test_days_equal_the_snapshot_of_their_evening(spark, odd_dir):
     assert same_rows(held(), whole), differences(held(), whole)
 
 
+def test_rows_move_before_they_become_one_per_day(spark, tiny_dir):
+    f = Feeds(spark, tiny_dir)
+    rows = history.engagement_history(f.subscribers, unique_interactions(f.interactions, INTERACTION_FIELDS),
+                                      dt.date(2025, 6, 1), dt.date(2025, 7, 31))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    # The plan lists later steps first.
+    assert plan.index("Generate explode") < plan.index("RebalancePartitions")
+
+
 def test_no_interactions_give_no_days(spark, tmp_path, tiny_dir):
     for name in ("subscribers", "email_interactions"):
         spark.read.parquet(f"{tiny_dir}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
