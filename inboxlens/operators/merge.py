@@ -48,6 +48,11 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str],
     return pick_per_key(both, keys, order, latest=keep_latest)
 
 
+def _together(df: DataFrame, partition_by: str | None) -> DataFrame:
+    """Rows of one partition in few tasks, so that the table does not get a file per task and partition."""
+    return df.hint("rebalance", F.col(partition_by)) if partition_by else df
+
+
 def _complete(spark: SparkSession, path: str) -> bool:
     """Whether the last whole write of a table came to its end."""
     return path_exists(spark, f"{path}/_SUCCESS")
@@ -71,13 +76,13 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys: Sequen
                                                        partition_by, order, keep_latest):
             return spark.read.schema(schema).parquet(path)
         merged = merge_rows(target, source, keys, order, keep_latest)
-        overwrite_table(merged, whole, partition_by)
+        overwrite_table(_together(merged, partition_by), whole, partition_by)
         staged = spark.read.schema(schema).parquet(whole).select(*source.columns)
         overwrite_table(staged, path, partition_by)
         overwrite_table(spark.createDataFrame([], schema), whole)  # the copy has served
     else:
         first = source if order is None else pick_per_key(source, keys, order, latest=keep_latest)
-        overwrite_table(first, path, partition_by)
+        overwrite_table(_together(first, partition_by), path, partition_by)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -124,7 +129,7 @@ def _upsert_touched_partitions(spark: SparkSession, target: DataFrame, source: D
         return False
     merged = merge_rows(target.filter(_in_values(partition_by, touched)), source, keys, order,
                         keep_latest)
-    overwrite_table(merged, staging, partition_by)
+    overwrite_table(_together(merged, partition_by), staging, partition_by)
     staged = spark.read.schema(source.schema).parquet(staging).select(*source.columns)
     if at_risk:
         left = {r[0] for r in staged.select(partition_by).distinct().collect()}

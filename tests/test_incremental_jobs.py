@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from inboxlens.operators.merge import upsert_table
 from inboxlens.plans import arrivals, retention
 from inboxlens.plans.attribution import last_clicks
 from inboxlens.plans.silver import latest_sends, unique_interactions
@@ -63,6 +64,14 @@ def test_silver_by_arrival_holds_the_latest_version_of_every_id(spark, odd_dir):
         assert same_rows(got, want.collect()), differences(got, want.collect())
 
 
+def test_merged_partitions_have_few_files(spark):
+    rows = spark.range(4000).repartition(8).selectExpr("id", "date_add(DATE'2025-06-01', cast(id % 5 as int)) AS day")
+    path = new_run_dir(spark, "files") + "/table"
+    for _ in range(2):
+        table = upsert_table(spark, rows, path, ["id"], partition_by="day")
+        assert table.count() == 4000 and len(table.inputFiles()) == 5
+
+
 def test_last_click_against_all_pairs(spark):
     rnd = random.Random(5)
     people = ["hot@x.org"] * 6 + ["a@x.org", "B@x.org ", "b@X.org", "", None]
