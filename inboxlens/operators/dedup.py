Merge arrivals: read each step's rows once, write merged days once

Symptom: silver_catchup_by_arrival read the feeds three times for every month of arrivals that it merged, and wrote every merged day twice.
Evidence: 26,327,930 rows read for feeds of 1,400,236 rows; 1,046 JVM CPU seconds per input GB, 946 MB shuffled.
Fix: The days an id arrived on are collected in the pass that picks its latest version, and event days are counted with the list of arrival days. An upsert merges touched partitions straight into their new files, without a staged copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1188 -> 936 s, shuffle 10.27 -> 10.10 GB, spill 0.00 -> 0.00 GB, read 10.82 -> 6.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 4088 -> 3479 s, shuffle 62.44 -> 61.89 GB, spill 0.00 -> 0.00 GB, read 65.63 -> 37.01 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 940 -> 235 MB; with hot keys, at 1 GB of input CPU 1164 -> 951 s, shuffle 10.07 -> 9.90 GB, spill 0.00 -> 0.00 GB, read 10.65 -> 6.00 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -11,7 +11,7 @@ Struct comparison puts NULL fields lowest.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ def _version(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
 
 def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = (),
                  latest: bool = True, keep_null_keys: bool = False,
-                 columns: Sequence[str] | None = None) -> DataFrame:
+                 columns: Sequence[str] | None = None, measures: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per non-NULL key: greatest (``latest``) or least version.
 
     ``order`` lists the leading sort columns (names or computed columns);
@@ -43,8 +43,12 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     the last of them in table order.  The picked values are the same as with
     every column, but the scan reads only what the pick depends on, so a
     wide text column after the needed ones is never read.
+
+    ``measures`` are aggregates over all versions of a key, by name.  They
+    become further columns, found in the same pass as the pick; rows passed
+    through by ``keep_null_keys`` have NULL there.
     """
-    keys = list(keys)
+    keys, measures = list(keys), measures or {}
     order_names = [o if isinstance(o, str) else f"__order{i}" for i, o in enumerate(order)]
     out = list(df.columns) if columns is None else [c for c in df.columns if c in keys or c in columns]
     version = _version(df, keys, order, order_names, columns)
@@ -54,18 +58,19 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
         key_ok = key_ok & F.col(k).isNotNull()
     picked = (df.filter(key_ok)
                 .groupBy(*keys)
-                .agg(agg.alias("__v"))
-                .select(*keys, "__v.*")
-                .select(*out))
+                .agg(agg.alias("__v"), *[m.alias(name) for name, m in measures.items()])
+                .select(*keys, "__v.*", *measures)
+                .select(*out, *measures))
     if keep_null_keys:
-        picked = picked.unionByName(df.filter(~key_ok).select(*out))
+        picked = picked.unionByName(df.filter(~key_ok).select(*out), allowMissingColumns=bool(measures))
     return picked
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = (),
-                   keep_null_keys: bool = False, columns: Sequence[str] | None = None) -> DataFrame:
+                   keep_null_keys: bool = False, columns: Sequence[str] | None = None,
+                   measures: Mapping[str, Column] | None = None) -> DataFrame:
     """Greatest version per key (see ``pick_per_key``)."""
-    return pick_per_key(df, keys, order, latest=True, keep_null_keys=keep_null_keys, columns=columns)
+    return pick_per_key(df, keys, order, latest=True, keep_null_keys=keep_null_keys, columns=columns, measures=measures)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = (),

@@ -5,20 +5,21 @@ the source, plus every source row (keys compare NULL-safe).  Matched rows take a
 nothing is deleted and there is no recency test unless ``order`` is given,
 in which case the greater (or lesser) version wins whichever side it is on.
 
-``upsert_table`` writes the merge back.  Parquet folders cannot be
-rewritten while they are being read, so the merged rows go to a staging
-folder first and then replace the target.  On a partitioned table only the
+``upsert_table`` writes the merge back.  On a partitioned table only the
 partitions the merge touches are rewritten: those holding a matched key and
 those the source writes into.  A daily merge therefore costs the day's rows
-plus the partitions its keys already live in, not the whole table.  If a
-touched partition would be left empty (every row moved to another
-partition), dynamic overwrite cannot clear it, so the whole table is
-rewritten instead.  If a run stops while it replaces the whole table, the
-next merge finds the complete merged rows beside a table without its success
-marker and puts them in place first.  This is single-writer and not atomic;
-a table format
-with row-level MERGE (Delta, Iceberg) would replace both steps with one
-commit.
+plus the partitions its keys already live in, not the whole table.  Spark
+writes new partitions beside the old ones and swaps them in when all are
+complete, so they are merged from the old ones in one pass.
+
+A table cannot be replaced whole while it is being read, so there the merged
+rows go to a folder beside it first.  This happens on tables without
+partitions, and if a touched partition would be left empty (every row moved
+to another partition), which dynamic overwrite cannot express.  If a run
+stops while it replaces the whole table, the next merge finds the complete
+merged rows beside a table without its success marker and puts them in place
+first.  This is single-writer and not atomic; a table format with row-level
+MERGE (Delta, Iceberg) would replace both steps with one commit.
 """
 
 from __future__ import annotations
@@ -105,7 +106,7 @@ def _upsert_touched_partitions(spark: SparkSession, target: DataFrame, source: D
     dynamic overwrite cannot express, so the caller rewrites the whole table
     then.  With an explicit ``order`` a matched target row may win over the
     source row, so whether such a partition empties is only known from the
-    merged rows, which are checked after staging.
+    merged rows, which are staged and checked first in that case.
     """
     seen = (source.select(*[F.col(k).alias(f"__key_{k}") for k in keys]).distinct()
             .withColumn("__hit", F.lit(True)))
@@ -129,12 +130,14 @@ def _upsert_touched_partitions(spark: SparkSession, target: DataFrame, source: D
         return False
     merged = merge_rows(target.filter(_in_values(partition_by, touched)), source, keys, order,
                         keep_latest)
+    if not at_risk:
+        overwrite_partitions(_together(merged, partition_by), path, partition_by)
+        return True
     overwrite_table(_together(merged, partition_by), staging, partition_by)
     staged = spark.read.schema(source.schema).parquet(staging).select(*source.columns)
-    if at_risk:
-        left = {r[0] for r in staged.select(partition_by).distinct().collect()}
-        if not at_risk <= left:
-            return False
+    left = {r[0] for r in staged.select(partition_by).distinct().collect()}
+    if not at_risk <= left:
+        return False
     overwrite_partitions(staged, path, partition_by)
     return True
 

@@ -8,10 +8,10 @@ of the days already merged, so that each run reads only what is new.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.functions.columns import ts_lit
@@ -32,7 +32,7 @@ class Target:
     table: str
     key: str
     event_time: str
-    columns: Callable[[DataFrame, dt.datetime], DataFrame]
+    columns: Callable[[DataFrame, dt.datetime, Sequence[str]], DataFrame]
 
 
 CAMPAIGNS = Target("campaign_base", "send_id", "event_time", campaign_columns)
@@ -49,39 +49,34 @@ def arrived_on(days: list[dt.date | None]) -> Column:
     return test | F.col("ingestion_time").isNull() if None in days else test
 
 
-def count_arrivals(rows: DataFrame, held: DataFrame | None, target: Target) -> DataFrame:
-    """Per day of arrival: its ids, those never seen before, the others, and the event days they tell of."""
-    arrival = F.to_date("ingestion_time").alias("arrival_date")
-    per_id = rows.groupBy(target.key).agg(F.sort_array(F.collect_set(F.struct(arrival))).alias("days"))
+def count_arrivals(ids: DataFrame, held: DataFrame | None, key: str) -> DataFrame:
+    """Per day of arrival: its ids, and those never seen before; ``ids`` has a row per id with its days."""
     if held is None:
-        per_id = per_id.withColumn("held", F.lit(None).cast("boolean"))
+        ids = ids.withColumn("held", F.lit(None).cast("boolean"))
     else:
-        per_id = per_id.join(held.select(target.key, F.lit(True).alias("held")), target.key, "left")
-    ids = (per_id.select("held", F.posexplode("days").alias("place", "day"))
-           .groupBy(F.col("day.arrival_date").alias("arrival_date"))
-           .agg(F.count(F.lit(1)).alias("arrived_ids"),
-                F.count_if((F.col("place") == 0) & F.col("held").isNull()).alias("inserted_ids")))
-    days = rows.groupBy(arrival).agg(F.count_distinct(F.to_date(target.event_time)).alias("event_days"))
-    days = days.withColumnRenamed("arrival_date", "__day")
-    return ids.join(days, F.col("arrival_date").eqNullSafe(F.col("__day"))).select(
-        F.lit(target.table).alias("table_name"), "arrival_date", "arrived_ids", "inserted_ids",
-        (F.col("arrived_ids") - F.col("inserted_ids")).alias("replaced_ids"), "event_days")
+        ids = ids.join(held.select(key, F.lit(True).alias("held")), key, "left")
+    return (ids.select("held", F.posexplode(F.sort_array("days")).alias("place", "day"))
+            .groupBy(F.col("day.arrival_date").alias("arrival_date"))
+            .agg(F.count(F.lit(1)).alias("arrived_ids"),
+                 F.count_if((F.col("place") == 0) & F.col("held").isNull()).alias("inserted_ids")))
 
 
-def merge_days(spark: SparkSession, rows: DataFrame, root: str, target: Target, as_of: dt.datetime) -> DataFrame:
-    """Merge rows of neighbouring arrival days; returns what each day brought.
+def merge_days(spark: SparkSession, rows: DataFrame, root: str, target: Target, as_of: dt.datetime) -> list[Row]:
+    """Merge rows of neighbouring arrival days; returns each day's ids and how many of them are new.
 
     Of several rows of an id the latest ingested stays, which is what merging
     the days one after another leaves.  Merging the last days again changes
-    nothing.
+    nothing.  The rows are read once, for the merge and the counts.
     """
     path = table_path(root, "silver", target.table)
-    source = target.columns(latest_per_key(rows, [target.key], ["ingestion_time"]), as_of)
-    source = materialise(source.withColumn("event_date", F.to_date("event_time")))
+    days = F.collect_set(F.struct(F.to_date("ingestion_time").alias("arrival_date")))  # a struct, so that NULL is a day too
+    picked = latest_per_key(rows, [target.key], ["ingestion_time"], measures={"days": days})
+    picked = materialise(target.columns(picked, as_of, ["days"]).withColumn("event_date", F.to_date("event_time")))
+    source = picked.drop("days")
     held = spark.read.schema(source.schema).parquet(path) if path_exists(spark, path) else None
-    brought = count_arrivals(rows, held, target).collect()  # one row per day
+    brought = count_arrivals(picked.select(target.key, "days"), held, target.key).collect()  # one row per day
     upsert_table(spark, source, path, [target.key], partition_by="event_date")
-    return spark.createDataFrame(brought, ARRIVALS)
+    return brought
 
 
 def merge_arrivals(spark: SparkSession, feed: DataFrame, root: str, target: Target, as_of: dt.datetime,
@@ -102,11 +97,14 @@ def merge_arrivals(spark: SparkSession, feed: DataFrame, root: str, target: Targ
             last = max((d for d in done if d is not None), default=None)
             feed = feed.filter(F.col("ingestion_time") >= ts_lit(last + dt.timedelta(days=1)) if last else
                                F.col("ingestion_time").isNotNull())
-    days = sorted((r[0] for r in feed.select(F.to_date("ingestion_time")).distinct().collect()),
-                  key=lambda day: (day is not None, day))
+    event_days = dict(feed.groupBy(F.to_date("ingestion_time"))
+                      .agg(F.count_distinct(F.to_date(target.event_time))).collect())  # one row per day of arrival
+    days = sorted(event_days, key=lambda day: (day is not None, day))
     for start in range(0, len(days), days_at_once):
         some = days[start:start + days_at_once]
-        append_table(merge_days(spark, feed.filter(arrived_on(some)), root, target, as_of).coalesce(1), record)
+        brought = [(target.table, day, ids, new, ids - new, event_days[day])
+                   for day, ids, new in merge_days(spark, feed.filter(arrived_on(some)), root, target, as_of)]
+        append_table(spark.createDataFrame(brought, ARRIVALS).coalesce(1), record)
 
 
 def silver_catchup_by_arrival(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

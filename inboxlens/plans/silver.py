@@ -77,8 +77,8 @@ def campaign_rows(sends: DataFrame, as_of: dt.datetime, day: dt.date | None = No
     return campaign_columns(picked, as_of)
 
 
-def campaign_columns(picked: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Silver columns, quality flags and score of picked send versions."""
+def campaign_columns(picked: DataFrame, as_of: dt.datetime, more: Sequence[str] = ()) -> DataFrame:
+    """Silver columns, quality flags and score of picked send versions, and ``more`` columns as they are."""
     q = quality_columns(send_rules())
     return picked.select(
         "send_id", "account_id", "sender_email",
@@ -89,6 +89,7 @@ def campaign_columns(picked: DataFrame, as_of: dt.datetime) -> DataFrame:
         "event_time",
         ts_lit(as_of).alias("ingestion_time"),
         *[v.alias(k) for k, v in q.items()],
+        *more,
     )
 
 
@@ -110,8 +111,8 @@ def interaction_rows(interactions: DataFrame, as_of: dt.datetime,
     return interaction_columns(picked, as_of)
 
 
-def interaction_columns(picked: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Silver columns, quality flags and score of picked interaction versions."""
+def interaction_columns(picked: DataFrame, as_of: dt.datetime, more: Sequence[str] = ()) -> DataFrame:
+    """Silver columns, quality flags and score of picked interaction versions, and ``more`` columns as they are."""
     q = quality_columns(interaction_rules())
     return picked.select(
         "interaction_id", "send_id", "recipient_email", "interaction_type",
@@ -120,6 +121,7 @@ def interaction_columns(picked: DataFrame, as_of: dt.datetime) -> DataFrame:
         "details",
         ts_lit(as_of).alias("ingestion_time"),
         *[v.alias(k) for k, v in q.items()],
+        *more,
     )
 
 

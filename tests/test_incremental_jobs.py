@@ -13,7 +13,7 @@ from inboxlens.plans.attribution import last_clicks
 from inboxlens.plans.silver import latest_sends, unique_interactions
 from inboxlens.session import new_run_dir
 from inboxlens.sources.schemas import BRONZE_FORMS, BRONZE_INTERACTIONS, BRONZE_SENDS, BRONZE_SUBSCRIBERS
-from inboxlens.sources.tables import Feeds, table_path
+from inboxlens.sources.tables import Feeds, path_exists, table_path
 from tests.rows import differences, same_rows
 
 AS_OF = dt.datetime(2025, 9, 1)
@@ -64,6 +64,27 @@ def test_silver_by_arrival_holds_the_latest_version_of_every_id(spark, odd_dir):
         assert same_rows(got, want.collect()), differences(got, want.collect())
 
 
+def test_merging_arrivals_reads_their_rows_once(spark):
+    rows = [_send(f"s{i % 7}", "x", _hours(i), _hours(i) if i % 5 else None) for i in range(40)]
+    read = spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize(rows, 2).map(lambda row: (read.add(1), row)[1])
+    root = new_run_dir(spark, "arrivals")
+    brought = arrivals.merge_days(spark, spark.createDataFrame(counted, BRONZE_SENDS), root, arrivals.CAMPAIGNS, AS_OF)
+    assert read.value == len(rows)
+    day = NOON.date()  # every id comes first without a time of arrival
+    assert {tuple(r) for r in brought} == {(None, 7, 7), (day, 6, 0), (day + dt.timedelta(1), 7, 0), (day + dt.timedelta(2), 4, 0)}
+
+
+def test_touched_days_are_merged_in_place(spark):
+    path = new_run_dir(spark, "in-place") + "/table"
+    schema = "id long, v string, day date"
+    day = NOON.date()
+    upsert_table(spark, spark.createDataFrame([(1, "a", day), (2, "b", day), (3, "c", None)], schema), path, ["id"], partition_by="day")
+    table = upsert_table(spark, spark.createDataFrame([(2, "new", day), (4, None, None)], schema), path, ["id"], partition_by="day")
+    assert {tuple(r) for r in table.collect()} == {(1, "a", day), (2, "new", day), (3, "c", None), (4, None, None)}
+    assert not path_exists(spark, f"{path}__staging")  # no second copy of the merged rows was written
+
+
 def test_merged_partitions_have_few_files(spark):
     rows = spark.range(4000).repartition(8).selectExpr("id", "date_add(DATE'2025-06-01', cast(id % 5 as int)) AS day")
     path = new_run_dir(spark, "files") + "/table"
