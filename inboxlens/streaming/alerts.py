Spam alerts: keep campaign state as rows instead of pandas tables

Symptom: stream_spam_alerts spent nearly all its CPU in Python workers, about as much for a campaign with one report as for one with many.
Evidence: 912 of 963 CPU seconds per input GB were Python. One stage made a pandas table and a state table for each of 79,855 campaigns; its tasks took 81 s.
Fix: The state function takes rows (transformWithState), with state in RocksDB, and writes a campaign's state only when it changes. Old checkpoints of this stream cannot be resumed; the README says how to start anew.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1124 -> 816 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 5747 -> 4392 s, shuffle 1.66 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.73 GB, longest task 40 -> 63 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1027 -> 809 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 76 -> 109 MB.

@@ -9,18 +9,21 @@ rows nor a batch that is run again changes it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from inboxlens.streaming.sends import start_merge
 
 REPORTS = 5
 
+# State with its own processor is kept by RocksDB, on local disk rather than on the heap.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # What the alerts amount to once everything has been read, over tables email_interactions and email_sends.
 SPAM_ALERTS_SQL = """
 WITH reports AS (
@@ -49,18 +52,35 @@ def keep_earliest(held: dict[str, int], reports: Iterator[tuple[str, int]], coun
     return held
 
 
-def raise_alerts(count: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """A state function that gives a campaign's alert time whenever it is new or has moved."""
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = dict(zip(*state.get)) if state.exists else {}
-        before = max(held.values()) if len(held) == count else None
-        for batch in batches:
-            held = keep_earliest(held, zip(batch["interaction_id"], batch["reported"].astype(int)), count)
-        state.update((list(held), [int(t) for t in held.values()]))
-        alert = max(held.values()) if len(held) == count else None
-        if alert != before:
-            yield pd.DataFrame({"send_id": [key[0]], "alert": [alert]})
-    return update
+class Alerts(StatefulProcessor):
+    """Gives a campaign's alert time whenever it is new or has moved."""
+
+    def __init__(self, count: int):
+        self.count = count
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.earliest = handle.getValueState("earliest", "reports array<string>, times array<long>")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        before = dict(zip(*(self.earliest.get() or ((), ()))))
+        held = keep_earliest(dict(before), ((r.interaction_id, r.reported) for r in rows), self.count)
+        if held != before:
+            self.earliest.update((list(held), list(held.values())))
+            alert = max(held.values())
+            if len(held) == self.count and (len(before) < self.count or alert != max(before.values())):
+                yield Row(send_id=key[0], alert=alert)
+
+    def close(self) -> None:
+        pass
+
+
+def raise_alerts(count: int) -> StatefulProcessor:
+    """The stateful step of the stream: rows of a campaign in, its alert out.
+
+    It works on rows.  Most campaigns have a report or two, and a pandas table
+    for each of them would cost far more than the reports in it.
+    """
+    return Alerts(count)
 
 
 def spam_alerts(interactions: DataFrame, count: int = REPORTS) -> DataFrame:
@@ -68,14 +88,18 @@ def spam_alerts(interactions: DataFrame, count: int = REPORTS) -> DataFrame:
     reports = (interactions.filter((F.col("interaction_type") == "spam") & F.col("send_id").isNotNull()
                                    & F.col("interaction_id").isNotNull() & F.col("interaction_time").isNotNull())
                .select("send_id", "interaction_id", F.unix_micros("interaction_time").alias("reported")))
-    moved = reports.groupBy("send_id").applyInPandasWithState(
-        raise_alerts(count), "send_id string, alert long", "reports array<string>, times array<long>",
-        "update", GroupStateTimeout.NoTimeout)
+    moved = reports.groupBy("send_id").transformWithState(raise_alerts(count), "send_id string, alert long", "Update", "None")
     return moved.select("send_id", F.timestamp_micros("alert").alias("alert_time"))
 
 
 def start_spam_alerts(interactions: DataFrame, path: str, checkpoint: str, count: int = REPORTS,
                       trigger: dict | None = None) -> StreamingQuery:
     """Keep the alert table at ``path``: one row per campaign with at least ``count`` spam reports."""
-    return start_merge(spam_alerts(interactions, count), path, checkpoint, ["send_id"], order=["alert_time"],
-                       keep_latest=False, trigger=trigger, output_mode="update")
+    conf = interactions.sparkSession.conf
+    store = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)  # a query keeps the settings that it starts with
+    try:
+        return start_merge(spam_alerts(interactions, count), path, checkpoint, ["send_id"], order=["alert_time"],
+                           keep_latest=False, trigger=trigger, output_mode="update")
+    finally:
+        conf.set(STATE_STORE, store)

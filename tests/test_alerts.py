@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from inboxlens.session import new_run_dir
 from inboxlens.sources.schemas import BRONZE_INTERACTIONS
 from inboxlens.streaming import runs
-from inboxlens.streaming.alerts import SPAM_ALERTS_SQL, keep_earliest, start_spam_alerts
+from inboxlens.streaming.alerts import SPAM_ALERTS_SQL, STATE_STORE, keep_earliest, spam_alerts, start_spam_alerts
 from inboxlens.streaming.sends import await_all
 from tests.rows import differences, duckdb_rows, same_rows
 
@@ -17,6 +19,26 @@ def test_earliest_reports_count_once_and_may_move():
     assert keep_earliest({}, iter(reports), 5) == {"d": 1, "b": 2, "f": 2, "c": 3, "e": 5}
 
 
+def test_campaigns_are_not_turned_into_pandas_tables(spark, small_dir):
+    source = spark.readStream.schema(BRONZE_INTERACTIONS).parquet(small_dir)
+    plan = spam_alerts(source)._jdf.queryExecution().analyzed().toString()
+    assert "TransformWithState" in plan and "Pandas" not in plan
+
+
+def test_repeated_and_incomplete_reports_and_the_session_setting(spark):
+    run, store = new_run_dir(spark, "alerts"), spark.conf.get(STATE_STORE)
+    at = lambda hour: dt.datetime(2025, 6, 10, hour)
+    report = lambda report, hour, send="s1", kind="spam": (report, send, None, kind, hour and at(hour), None, None)
+    rows = [report(f"i{hour}", hour) for hour in (11, 9, 5, 1)] + [report("a", 2), report("b", 2), report("b", 7), report("b", 2)]
+    rows += [report("n", None), report("o", 3, kind="open"), report("p", 3, kind=None), report("q", 3, send=None)]
+    rows += [report(f"i{hour}", hour, "s2") for hour in (1, 1, 2, 3, 4)]
+    spark.createDataFrame(rows, BRONZE_INTERACTIONS).write.parquet(f"{run}/feed")
+    source = spark.readStream.schema(BRONZE_INTERACTIONS).parquet(f"{run}/feed")
+    await_all([start_spam_alerts(source, f"{run}/alerts", f"{run}/checkpoint", trigger={"availableNow": True})])
+    assert [tuple(r) for r in spark.read.parquet(f"{run}/alerts").collect()] == [("s1", at(9))]
+    assert spark.conf.get(STATE_STORE) == store
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_alerts_match_sql(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
