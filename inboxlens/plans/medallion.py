@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.functions.columns import parse_list_text
-from inboxlens.plans.gold import account_marks, churn_rows, engagement_of, insight_rows, recommendation_rows
+from inboxlens.plans.gold import (
+    account_marks, add_up_rates, churn_rows, engagement_of, insight_rows, recommendation_rows, send_rates,
+)
 from inboxlens.plans.messaging import all_sends
 from inboxlens.plans.silver import (
     campaign_columns, campaigns, clean_forms, interaction_rows, latest_server_status, subscriber_rows, with_account,
 )
-from inboxlens.session import DEFAULT_AS_OF, new_run_dir, prepare
+from inboxlens.session import DEFAULT_AS_OF, materialise, new_run_dir, prepare
 from inboxlens.sources.tables import Feeds
 from inboxlens.sources.warehouse import (
     LAYERS, append_rows, create_tables, describe_tables, drop_tables, read_table, replace_table,
@@ -54,20 +56,24 @@ def fill_silver(sends: DataFrame, interactions: DataFrame, servers: DataFrame, f
 
 def fill_gold(spark: SparkSession, landing_send: DataFrame, profile_account: DataFrame, as_of: dt.datetime,
               prefix: str = "") -> None:
-    """The five marts; churn reads the engagement mart just written."""
+    """The five marts; churn reads the engagement mart just written.
+
+    Campaigns and accounts share one summary of the interactions per send.
+    """
     camp = read_table(spark, "silver", "campaign_base", prefix)
     interactions = read_table(spark, "silver", "email_interactions_cleaned", prefix).select(
         "interaction_id", "send_id", "recipient_email", "interaction_type", F.col("event_time").alias("interaction_time"))
     forms = read_table(spark, "silver", "form_submissions_cleaned", prefix)
     servers = read_table(spark, "silver", "server_status_enriched", prefix)
-    replace_table(insight_rows(camp, interactions, as_of), "gold", "campaign_content_insights", prefix)
+    rates = materialise(send_rates(interactions))
+    replace_table(insight_rows(camp, rates, as_of), "gold", "campaign_content_insights", prefix)
     base = read_table(spark, "silver", "subscriber_base", prefix)
     replace_table(engagement_of(base, interactions, as_of), "gold", "subscriber_engagement_score", prefix)
     engagement = read_table(spark, "gold", "subscriber_engagement_score", prefix)
     replace_table(churn_rows(engagement), "gold", "subscriber_churn_risk_prediction", prefix)
     replace_table(recommendation_rows(servers, as_of), "gold", "server_profile_recommendation", prefix)
     accounts = account_marks(
-        camp, with_account(interactions, camp), with_account(forms.join(landing_send, "landing_id", "left"), camp),
+        camp, add_up_rates(with_account(rates, camp)), with_account(forms.join(landing_send, "landing_id", "left"), camp),
         servers.join(profile_account, "profile_id", "left"), as_of)
     replace_table(accounts, "gold", "account_score_summary", prefix)
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from inboxlens.plans import gold, medallion
+from inboxlens.plans import gold, medallion, silver
 from inboxlens.plans.messaging import all_sends
 from inboxlens.session import new_run_dir
 from inboxlens.sources.schemas import SEND_FIELDS
@@ -83,3 +83,15 @@ def test_marts_are_rebuilt_from_silver(spark, tiny_dir):
     summary = read_table(spark, "gold", "account_score_summary", "marts_").collect()
     assert same_rows(summary, gold.account_summary(spark, tiny_dir, AS_OF).collect())
     assert spark.catalog.tableExists(table_name("silver", "campaign_base", "marts_"))
+
+
+def test_account_rates_add_up_from_sends(spark):
+    types = ["open", "click", "spam", "bounce", "OPEN", None]
+    rows = spark.createDataFrame([(f"s{i % 5}" if i % 7 else None, types[i % 6]) for i in range(60)],
+                                 "send_id string, interaction_type string")
+    sends = spark.createDataFrame([("s0", "a"), ("s1", "a"), ("s2", None), ("s3", "b"), ("unread", "c")],
+                                  "send_id string, account_id string")
+    want = gold.account_rates(silver.with_account(rows, sends))
+    got = gold.add_up_rates(silver.with_account(gold.send_rates(rows), sends))
+    assert got.schema.simpleString() == want.schema.simpleString()
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want.collect()} and want.count() == 2
